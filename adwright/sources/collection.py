@@ -125,7 +125,9 @@ def export(df: DataFrame, target: str, fmt: str) -> str:
                   .option("header", True).option("nullValue", CSV_NULL)
                   .option("emptyValue", '""').option("quoteAll", False)
                   .option("escape", '"').option("timestampFormat", TIMESTAMP_FORMAT)
-                  .option("encoding", "UTF-8"))
+                  .option("encoding", "UTF-8")
+                  .option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
         writer.csv(target)
     elif fmt == "json":
         (df.write.mode("errorifexists").option("timestampFormat", TIMESTAMP_FORMAT)
@@ -145,6 +147,8 @@ def read_export(spark: SparkSession, target: str, fmt: str,
                 .option("nullValue", CSV_NULL).option("emptyValue", "")
                 .option("escape", '"').option("multiLine", True)
                 .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .csv(target))
         return nest(flat, schema)
     if fmt == "json":
