@@ -48,3 +48,17 @@ def document_bytes() -> Column:
 def row_struct(df: DataFrame) -> Column:
     """All columns of a frame as one struct, in column order."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def parse_json_object(text: Column) -> Column:
+    """Variant of a text holding one complete JSON object, else null.
+
+    ``try_parse_json`` returns null for cut-off text but reads only the first
+    value, so text that does not end with the object's closing brace is
+    refused as well. Surrounding white space is ignored.
+    """
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    parsed = F.try_parse_json(trimmed)
+    is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
+    complete = F.endswith(trimmed, F.lit("}"))
+    return F.when(parsed.isNotNull() & is_object & complete, parsed)
