@@ -62,3 +62,15 @@ def parse_json_object(text: Column) -> Column:
     is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
     complete = F.endswith(trimmed, F.lit("}"))
     return F.when(parsed.isNotNull() & is_object & complete, parsed)
+
+
+def with_evaluated_once(df: DataFrame, col: Column, name: str) -> DataFrame:
+    """Add ``col`` as column ``name``, computed once per row.
+
+    Catalyst inlines an expression into every later reference when it
+    collapses projections, and rewrites field reads of ``from_json`` into
+    one narrowed parse per field. For a parse read by dozens of fields that
+    means dozens of parses per row. Producing the value through a one-row
+    ``inline`` keeps it a plain column that later projections only read.
+    """
+    return df.select("*", F.inline(F.array(F.struct(col.alias(name)))))

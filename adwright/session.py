@@ -80,3 +80,34 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per context.
+
+    Steps that run Python on executors (pandas UDFs, grouped maps) pickle
+    their functions by reference. When the package is not installed on
+    the executors, a zip of it is added with ``addPyFile`` so each worker
+    puts it on its path.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    context = spark.sparkContext
+    if id(context) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="adwright-pyfiles-"), "adwright.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    context.addPyFile(archive)
+    _SHIPPED.add(id(context))
