@@ -55,13 +55,14 @@ def parse_json_object(text: Column) -> Column:
 
     ``try_parse_json`` returns null for cut-off text but reads only the first
     value, so text that does not end with the object's closing brace is
-    refused as well. Surrounding white space is ignored.
+    refused as well. Surrounding white space is ignored. The parse is
+    evaluated once per row even though the result is tested and returned.
     """
     trimmed = F.trim(text, F.lit(" \t\r\n"))
-    parsed = F.try_parse_json(trimmed)
-    is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
-    complete = F.endswith(trimmed, F.lit("}"))
-    return F.when(parsed.isNotNull() & is_object & complete, parsed)
+    return F.transform(
+        F.array(F.try_parse_json(trimmed)),
+        lambda v: F.when(v.isNotNull() & F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
+                         & F.endswith(trimmed, F.lit("}")), v))[0]
 
 
 def with_evaluated_once(df: DataFrame, col: Column, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from adwright.functions.ints import INT32_MAX, INT32_MIN, digits_to_int
 from adwright.functions.json import full_json, with_evaluated_once
 from adwright.schemas import AD_LEAVES
+from adwright.session import spread_for_cpu
 
 
 def _payload_schema() -> str:
@@ -88,7 +89,7 @@ def decode_details(details: DataFrame) -> DataFrame:
     is null for rejected ones. Input columns are kept.
     """
     text = F.trim(F.col("body"), F.lit(" \t\r\n"))
-    parsed = with_evaluated_once(details, F.from_json(
+    parsed = with_evaluated_once(spread_for_cpu(details), F.from_json(
         text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}), "_p")
     complete = (F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
                 & text.startswith("{") & text.endswith("}"))

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adwright.functions.json import parse_json_object
+from adwright.functions.json import parse_json_object, with_evaluated_once
 from adwright.schemas import SEARCH_PARAMS
+from adwright.session import spread_for_cpu
 
 IDS_PER_PAGE = 100
 
@@ -39,9 +40,9 @@ PAGINATION_SUFFIX = "&sort=standard&source=listpage_pagination&ustate=N%2CU"
 
 def valid_responses(polls: DataFrame) -> DataFrame:
     """Polls with status 200 and a completely parsing body, with ``_body``."""
-    body = parse_json_object(F.col("body"))
-    return (polls.where(F.col("http_status") == 200)
-            .withColumn("_body", body).where(F.col("_body").isNotNull()))
+    ok = spread_for_cpu(polls.where(F.col("http_status") == 200))
+    return with_evaluated_once(ok, parse_json_object(F.col("body")), "_body") \
+        .where(F.col("_body").isNotNull())
 
 
 def explode_search_ids(polls: DataFrame) -> DataFrame:

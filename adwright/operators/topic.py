@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adwright.functions.avro import (bytes_to_int32, decode_framed_ads, int32_bytes,
                                      nest_decoded, with_encoded_ad)
 from adwright.functions.json import compact_json, full_json
-from adwright.session import ship_package
+from adwright.session import ship_package, spread_for_cpu
 
 
 def encode_topic_records(documents: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def encode_topic_records(documents: DataFrame) -> DataFrame:
     The key is ``autoData.autoId`` as 4 big-endian bytes; the value is the
     framed Avro binary ad.
     """
-    keyed = documents.withColumn("key", int32_bytes(F.col("autoData.autoId")))
+    keyed = spread_for_cpu(documents).withColumn("key", int32_bytes(F.col("autoData.autoId")))
     return with_encoded_ad(keyed, "value").select("seq", "key", "value")
 
 
@@ -31,7 +31,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     """Every record with ``ad`` (null when undecodable), ``error`` and the
     key as ``key_int`` (null unless exactly 4 bytes)."""
     ship_package(records.sparkSession)
-    decoded = records.withColumn("_d", decode_framed_ads(F.col("value")))
+    decoded = spread_for_cpu(records).withColumn("_d", decode_framed_ads(F.col("value")))
     return (decoded.withColumn("ad", nest_decoded(F.col("_d")))
             .withColumn("error", F.col("_d.error"))
             .withColumn("key_int", bytes_to_int32(F.col("key")))

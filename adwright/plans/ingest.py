@@ -70,3 +70,8 @@ def reject_counts_job(spark: SparkSession, base: str) -> DataFrame:
             .unionByName(detail.select(F.lit("detail").alias("source"), "*"))
             .unionByName(topic_counts.select(F.lit("topic").alias("source"), "*"))
             .select("source", F.col("total").cast("bigint"), F.col("rejected").cast("bigint")))
+
+
+def topic_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
+    """Undecodable topic records with the reason each was kept out."""
+    return topic.topic_rejects(read_table(spark, base, "topic_records"))
