@@ -40,7 +40,8 @@ def paginate(df: DataFrame, page: int = 1, page_size: int = 10,
 
 
 def retain_latest(df: DataFrame, budget: int = LIVE_BUDGET_BYTES,
-                  size: Column | None = None, order: str = "seq") -> DataFrame:
+                  size: Column | None = None, order: str = "seq",
+                  first_guess: int = 256) -> DataFrame:
     """Newest rows whose sizes add up to at most ``budget`` bytes.
 
     Going from the largest ``order`` value down, rows are kept while the
@@ -49,20 +50,29 @@ def retain_latest(df: DataFrame, budget: int = LIVE_BUDGET_BYTES,
     by default the UTF-8 length of its compact JSON document) and ``rank``
     (1 for the newest).
 
-    The window can hold at most ``budget // smallest_size`` rows, so the
-    smallest size is computed first (one partial aggregate) and only that
-    many newest rows are ordered; the running sum then runs over a set
-    whose size the budget bounds, not the table.
+    Only the table's tail is sized: a top-k over the ``order`` column alone
+    finds the k-th newest value, and rows at or above it are read with that
+    bound pushed into the scan (row groups of older rows are skipped by
+    their statistics when ``order`` grows with ingest time). k grows
+    fourfold until the tail holds more bytes than the budget or the whole
+    table, so the window's running sum never spans more than that tail.
     """
-    sized = df.withColumn("bytes", size if size is not None else document_bytes())
-    smallest = sized.agg(F.min("bytes")).first()[0]
-    if smallest is None:
-        return sized.withColumn("rank", F.lit(None).cast("int")).limit(0)
-    bound = budget // max(int(smallest), 1) + 1
-    newest = sized.orderBy(F.col(order).desc()).limit(bound)
+    sized_col = size if size is not None else document_bytes()
+    k = max(1, first_guess)
+    while True:
+        top = df.select(order).orderBy(F.col(order).desc()).limit(k)
+        lowest, found = top.agg(F.min(order), F.count(F.lit(1))).first()
+        if lowest is None:
+            return df.withColumn("bytes", sized_col).withColumn(
+                "rank", F.lit(None).cast("int")).limit(0)
+        tail = df.where(F.col(order) >= lowest).withColumn("bytes", sized_col)
+        total = tail.agg(F.sum("bytes")).first()[0] or 0
+        if total > budget or found < k:
+            break
+        k *= 4
     w = Window.orderBy(F.col(order).desc())
     running = F.sum("bytes").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return (newest.withColumn("rank", F.row_number().over(w).cast("int"))
+    return (tail.withColumn("rank", F.row_number().over(w).cast("int"))
             .withColumn("_running", running)
             .where(F.col("_running") <= budget)
             .drop("_running"))

@@ -80,3 +80,11 @@ def scrape_cycle_job(spark: SparkSession, base: str) -> DataFrame:
     scrape.scrape_stream(spark, table_path(base, "listing_pages"), searches, stored,
                          f"{root}/state", f"{root}/checkpoint")
     return scrape.listings_after(spark, stored, f"{root}/state")
+
+
+def write_topic_job(spark: SparkSession, base: str) -> DataFrame:
+    """Producer records published to an offline topic, read back."""
+    from adwright.plans.sightings import producer_ingest_job
+    root = workspace(spark, "topic")
+    ingest.write_topic(producer_ingest_job(spark, base), folder=f"{root}/ads")
+    return ingest.read_batches(spark, f"{root}/ads", ingest.TOPIC_SCHEMA)

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -200,3 +200,37 @@ def consume_topic(spark: SparkSession, source: str, store: str, checkpoint: str,
 
 def stored_documents(spark: SparkSession, store: str, table: str = "archive") -> DataFrame:
     return read_batches(spark, f"{store}/{table}", DOCUMENT_ROW)
+
+
+# ---------------------------------------------------------------- producer sink
+
+def write_topic(records: DataFrame, topic_name: str = "ads", kafka_servers: str | None = None,
+                folder: str | None = None, partitions: int = 8) -> None:
+    """Publish keyed, framed records (``key``, ``value``) to the ad topic.
+
+    With ``kafka_servers`` the records go to Kafka, which assigns
+    partitions and offsets. Otherwise they are appended as Parquet under
+    ``folder`` with the columns a Kafka source gives: the partition is the
+    key's hash modulo ``partitions`` and offsets continue each partition's
+    last one, numbered per partition (one window per topic partition, as a
+    broker would), in ``passed_at`` order when the records carry it.
+    """
+    if kafka_servers:
+        (records.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic_name).save())
+        return
+    if folder is None:
+        raise ValueError("give kafka_servers or a folder for the topic")
+    spark = records.sparkSession
+    previous = read_batches(spark, folder, TOPIC_SCHEMA)
+    ends = previous.groupBy("partition").agg((F.max("offset") + 1).alias("_start"))
+    batch_no = (previous.agg(F.count(F.lit(1))).first()[0] or 0)
+    order = [F.col("passed_at")] if "passed_at" in records.columns else []
+    placed = records.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
+    w = Window.partitionBy("partition").orderBy(*order, F.col("key"), F.col("value"))
+    numbered = (placed.withColumn("_n", F.row_number().over(w).cast("long"))
+                .join(F.broadcast(ends), "partition", "left")
+                .withColumn("offset", F.coalesce("_start", F.lit(0)) + F.col("_n") - 1))
+    out = numbered.select("key", "value", F.lit(topic_name).alias("topic"), "partition", "offset",
+                          F.current_timestamp().alias("timestamp"))
+    write_batch(out, folder, batch_no)

@@ -143,3 +143,18 @@ def test_producer_and_details_to_fetch(spark, data_dir):
     accepted = {r["requested_id"] for r in spark_rows(ingest.decode_ads_job(spark, base))}
     assert sorted((r["ad_id"], r["observed_at"]) for r in to_fetch) == \
         sorted((r["ad_id"], r["observed_at"]) for r in passes if r["ad_id"] not in accepted)
+
+
+def test_retain_latest_widens_and_handles_small_tables(spark):
+    from pyspark.sql import functions as F
+    from adwright.operators.ordering import retain_latest
+    # Made-up rows with explicit sizes.
+    rows = [(i, 10 * i) for i in range(1, 21)]
+    df = spark.createDataFrame(rows, "seq long, size long")
+    for guess in (1, 3, 256):
+        kept = retain_latest(df, budget=570, size=F.col("size"), first_guess=guess).collect()
+        assert [r.seq for r in sorted(kept, key=lambda r: r.rank)] == [20, 19, 18]
+        everything = retain_latest(df, budget=10**9, size=F.col("size"), first_guess=guess).count()
+        assert everything == 20
+    empty = spark.createDataFrame([], "seq long, size long")
+    assert retain_latest(empty, size=F.col("size")).count() == 0

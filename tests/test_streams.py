@@ -146,3 +146,22 @@ def test_scrape_cycle_equals_batch_insert(spark, base):
     fetched = {r["job_id"]: r["n"] for r in spark_rows(normalized.groupBy("job_id").agg(F.count("*").alias("n")))}
     assert {k: v[0] for k, v in counters.items() if v[0]} == fetched
     assert sum(v[1] for v in counters.values()) == len(want) - stored.count()
+
+
+def test_write_topic_numbers_offsets_per_partition(spark, base):
+    from adwright.plans.sightings import producer_ingest_job
+    root = workspace(spark, "topic-test")
+    records = producer_ingest_job(spark, base)
+    ingest.write_topic(records, folder=f"{root}/ads", partitions=3)
+    ingest.write_topic(records, folder=f"{root}/ads", partitions=3)
+    rows = spark_rows(ingest.read_batches(spark, f"{root}/ads", ingest.TOPIC_SCHEMA))
+    n = records.count()
+    assert len(rows) == 2 * n
+    by_part = {}
+    for r in rows:
+        by_part.setdefault(r["partition"], []).append(r["offset"])
+    for offsets in by_part.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    # Published records decode back through the consumer path.
+    decoded = topic.decode_topic_records(ingest.read_batches(spark, f"{root}/ads", ingest.TOPIC_SCHEMA))
+    assert decoded.count() == 2 * n
