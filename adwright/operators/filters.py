@@ -64,8 +64,12 @@ def path_col(path: str) -> Column:
     return F.col(".".join(f"`{p}`" for p in path.split(".")))
 
 
-def _two_valued(cond: Column) -> Column:
-    return F.coalesce(cond, _false())
+def _two_valued(c: Column, cond: Column) -> Column:
+    """``cond`` (a comparison of ``c`` with non-null literals) made
+    two-valued: false where ``c`` is null. Written as ``isnotnull(c) AND
+    cond`` rather than ``coalesce(cond, false)`` so both parts stay simple
+    predicates the Parquet scan can apply."""
+    return c.isNotNull() & cond
 
 
 # ---------------------------------------------------------------- literals
@@ -108,7 +112,7 @@ def _equals(c: Column, dtype: T.DataType, value) -> Column:
         return c.isNull()
     if not _compatible(dtype, value):
         return _false()
-    return _two_valued(c == _lit(dtype, value))
+    return _two_valued(c, c == _lit(dtype, value))
 
 
 def _in(c: Column, dtype: T.DataType, values) -> Column:
@@ -116,7 +120,7 @@ def _in(c: Column, dtype: T.DataType, values) -> Column:
         raise ValueError("$in and $nin take a list")
     keep = [v for v in dict.fromkeys(values)
             if v is not None and _compatible(dtype, v)]
-    cond = _two_valued(c.isin([_lit(dtype, v) for v in keep])) if keep else _false()
+    cond = _two_valued(c, c.isin([_lit(dtype, v) for v in keep])) if keep else _false()
     if any(v is None for v in values):
         cond = cond | c.isNull()
     return cond
@@ -127,7 +131,7 @@ def _compare(c: Column, dtype: T.DataType, op: str, value) -> Column:
         return _false()
     lit = _lit(dtype, value)
     cond = {"$gt": c > lit, "$gte": c >= lit, "$lt": c < lit, "$lte": c <= lit}[op]
-    return _two_valued(cond)
+    return _two_valued(c, cond)
 
 
 def _regex(c: Column, dtype: T.DataType, pattern, options: str = "") -> Column:
@@ -136,7 +140,7 @@ def _regex(c: Column, dtype: T.DataType, pattern, options: str = "") -> Column:
     flags = "".join(f for f in options if f in "imsx")
     if flags:
         pattern = f"(?{flags}){pattern}"
-    return _two_valued(c.rlike(pattern))
+    return _two_valued(c, c.rlike(pattern))
 
 
 _FIELD_OPS = {"$eq", "$ne", "$gt", "$gte", "$lt", "$lte", "$in", "$nin",
@@ -274,7 +278,8 @@ def range_predicate(path: str, bounds) -> Column:
     lo, hi = parsed
     if lo > hi:
         return _false()
-    return _two_valued(path_col(path).between(lo, hi))
+    c = path_col(path)
+    return _two_valued(c, (c >= lo) & (c <= hi))
 
 
 def filter_range(df: DataFrame, path: str, bounds) -> DataFrame:
@@ -285,7 +290,8 @@ def filter_range(df: DataFrame, path: str, bounds) -> DataFrame:
 
 def filter_created_after(df: DataFrame, instant: str, column: str = "createdAt") -> DataFrame:
     """Rows whose timestamp is at or after an ISO-8601 instant."""
-    return df.where(_two_valued(F.col(column) >= F.lit(parse_instant(instant))))
+    c = F.col(column)
+    return df.where(_two_valued(c, c >= F.lit(parse_instant(instant))))
 
 
 # ---------------------------------------------------------------- feed filter
@@ -323,7 +329,7 @@ def feed_predicate(rules: dict | None) -> Column:
             cond = c.isNull() | ~c.isin(texts) if texts else _true()
             if any(v is None for v in value):
                 cond = cond & c.isNotNull()
-            parts.append(_two_valued(cond))
+            parts.append(cond)
         else:
             log.warning("%s of type %s ignored", key, type(value).__name__)
     for key in ("yearRange", "priceRange", "raceRange"):
