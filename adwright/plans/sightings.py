@@ -55,6 +55,16 @@ def details_to_fetch_job(spark: SparkSession, base: str) -> DataFrame:
     return details_to_fetch(passes, read_table(spark, base, "detail_responses"))
 
 
+def encode_passes(passes: DataFrame, found: DataFrame) -> DataFrame:
+    """Framed records of passed sightings whose id is a 32-bit decimal
+    number with an accepted detail: ``key, value, passed_at``."""
+    numeric = passes.withColumn("id_int", digits_to_int(F.col("ad_id"))).where(F.col("id_int").isNotNull())
+    joined = numeric.join(found, numeric["ad_id"] == found["requested_id"])
+    keyed = joined.withColumn("key", int32_bytes(F.col("id_int")))
+    return with_encoded_ad(keyed, "value", prefix="ad.").select(
+        "key", "value", F.col("observed_at").alias("passed_at"))
+
+
 def produce_records(polls: DataFrame, details: DataFrame,
                     ttl_seconds: int = suppression.TTL_SECONDS) -> DataFrame:
     """Keyed, framed ad records from search polls and captured details.
@@ -66,12 +76,7 @@ def produce_records(polls: DataFrame, details: DataFrame,
     """
     ids = searches.explode_search_ids(polls).select("ad_id", F.col("polled_at").alias("observed_at"))
     passes = suppression.suppress_repeats(ids, ttl_seconds)
-    numeric = passes.withColumn("id_int", digits_to_int(F.col("ad_id"))).where(F.col("id_int").isNotNull())
-    found = ads.latest_accepted(details)
-    joined = numeric.join(found, numeric["ad_id"] == found["requested_id"])
-    keyed = joined.withColumn("key", int32_bytes(F.col("id_int")))
-    return with_encoded_ad(keyed, "value", prefix="ad.").select(
-        "key", "value", F.col("observed_at").alias("passed_at"))
+    return encode_passes(passes, ads.latest_accepted(details))
 
 
 def producer_ingest_job(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ resumes from its checkpoint and adds nothing for input already processed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adwright.plans.archive import FEED_FILTER
 from adwright.session import workspace
@@ -88,3 +89,14 @@ def write_topic_job(spark: SparkSession, base: str) -> DataFrame:
     root = workspace(spark, "topic")
     ingest.write_topic(producer_ingest_job(spark, base), folder=f"{root}/ads")
     return ingest.read_batches(spark, f"{root}/ads", ingest.TOPIC_SCHEMA)
+
+
+def producer_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Framed ad records the streaming producer publishes for the landed
+    polls and captured details, read back from the topic."""
+    root = workspace(spark, "producer")
+    details = read_table(spark, base, "detail_responses")
+    ingest.producer_stream(spark, table_path(base, "search_polls"), details, root)
+    ingest.finish_producer(spark, details, root)
+    return ingest.read_batches(spark, f"{root}/topic", ingest.TOPIC_SCHEMA).select(
+        "key", "value", F.col("timestamp").alias("passed_at"))

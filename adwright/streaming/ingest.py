@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from adwright.functions.json import full_json
 from adwright.operators import searches, suppression, topic
+from adwright.session import list_dirs, path_exists
 from adwright.streaming.common import (file_stream, latest_version, read_batches,
                                        run_batches, run_to_parquet, write_batch)
 
@@ -110,25 +111,19 @@ def _decide(spark: SparkSession, state: str, batch_id: int | str, pending: DataF
     write_batch(held.select("ad_id", "observed_at"), tables["pending"], batch_id)
 
 
-def suppress_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
-                    lateness: dt.timedelta = dt.timedelta(hours=4),
-                    files_per_trigger: int | None = None,
-                    hot_threshold: int = suppression.HOT_THRESHOLD) -> None:
-    """Decide sightings of ``source`` as they arrive; results in
-    ``state/passes``. Sightings later than ``lateness`` behind the newest
-    one seen are repeats of an already decided hour."""
+def _suppression_handler(spark: SparkSession, state: str, lateness: dt.timedelta,
+                         hot_threshold: int, to_sightings, after_decide=None):
     tables = _tables(state)
-    stream = file_stream(spark, source, SIGHTING_SCHEMA, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.select("ad_id", "observed_at").where(
+        arrivals = to_sightings(batch).select("ad_id", "observed_at").where(
             F.col("ad_id").isNotNull() & F.col("observed_at").isNotNull())
         pending_path = latest_version(spark, tables["pending"], before=batch_id)
         if pending_path:
             arrivals = arrivals.unionByName(spark.read.parquet(pending_path))
         pending = arrivals.distinct()
         progress_path = latest_version(spark, tables["progress"], before=batch_id)
-        seen = [batch.agg(F.max("observed_at")).first()[0]]
+        seen = [to_sightings(batch).agg(F.max("observed_at")).first()[0]]
         if progress_path:
             seen.append(spark.read.parquet(progress_path).first()[0])
         seen = [s for s in seen if s is not None]
@@ -139,13 +134,28 @@ def suppress_stream(spark: SparkSession, source: str, state: str, checkpoint: st
             write_batch(spark.createDataFrame([], PASS_SCHEMA), tables["passes"], batch_id)
         else:
             _decide(spark, state, batch_id, pending, seeds_path, cutoff, hot_threshold)
+        if after_decide is not None:
+            after_decide(batch_id)
         write_batch(spark.createDataFrame([(max_seen,)], PROGRESS_SCHEMA), tables["progress"], batch_id)
 
-    run_batches(stream, handle, checkpoint)
+    return handle
+
+
+def suppress_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
+                    lateness: dt.timedelta = dt.timedelta(hours=4),
+                    files_per_trigger: int | None = None,
+                    hot_threshold: int = suppression.HOT_THRESHOLD) -> None:
+    """Decide sightings of ``source`` as they arrive; results in
+    ``state/passes``. Sightings later than ``lateness`` behind the newest
+    one seen are repeats of an already decided hour."""
+    stream = file_stream(spark, source, SIGHTING_SCHEMA, files_per_trigger)
+    run_batches(stream, _suppression_handler(spark, state, lateness, hot_threshold,
+                                             lambda batch: batch), checkpoint)
 
 
 def flush_suppression(spark: SparkSession, state: str,
-                      hot_threshold: int = suppression.HOT_THRESHOLD) -> None:
+                      hot_threshold: int = suppression.HOT_THRESHOLD,
+                      after_decide=None) -> None:
     """Decide every held-back sighting once the input has ended."""
     tables = _tables(state)
     pending_path = latest_version(spark, tables["pending"])
@@ -155,6 +165,8 @@ def flush_suppression(spark: SparkSession, state: str,
     pending = spark.read.parquet(pending_path)
     seeds_path = latest_version(spark, tables["last_pass"])
     _decide(spark, state, flush_id, pending, seeds_path, None, hot_threshold)
+    if after_decide is not None:
+        after_decide(flush_id)
     max_seen = spark.read.parquet(latest_version(spark, tables["progress"])).first()[0]
     write_batch(spark.createDataFrame([(max_seen,)], PROGRESS_SCHEMA), tables["progress"], flush_id)
 
@@ -205,7 +217,8 @@ def stored_documents(spark: SparkSession, store: str, table: str = "archive") ->
 # ---------------------------------------------------------------- producer sink
 
 def write_topic(records: DataFrame, topic_name: str = "ads", kafka_servers: str | None = None,
-                folder: str | None = None, partitions: int = 8) -> None:
+                folder: str | None = None, partitions: int = 8,
+                batch_id: int | None = None) -> None:
     """Publish keyed, framed records (``key``, ``value``) to the ad topic.
 
     With ``kafka_servers`` the records go to Kafka, which assigns
@@ -213,7 +226,8 @@ def write_topic(records: DataFrame, topic_name: str = "ads", kafka_servers: str
     ``folder`` with the columns a Kafka source gives: the partition is the
     key's hash modulo ``partitions`` and offsets continue each partition's
     last one, numbered per partition (one window per topic partition, as a
-    broker would), in ``passed_at`` order when the records carry it.
+    broker would), in ``passed_at`` order when the records carry it; the
+    record timestamp is ``passed_at`` then, else the write time.
     """
     if kafka_servers:
         (records.select("key", "value").write.format("kafka")
@@ -222,15 +236,79 @@ def write_topic(records: DataFrame, topic_name: str = "ads", kafka_servers: str
     if folder is None:
         raise ValueError("give kafka_servers or a folder for the topic")
     spark = records.sparkSession
-    previous = read_batches(spark, folder, TOPIC_SCHEMA)
+    previous = read_batches(spark, folder, TOPIC_SCHEMA, before=batch_id)
     ends = previous.groupBy("partition").agg((F.max("offset") + 1).alias("_start"))
-    batch_no = (previous.agg(F.count(F.lit(1))).first()[0] or 0)
+    if batch_id is None:
+        done = [n for n in list_dirs(spark, folder) if n.startswith("batch=")]
+        batch_id = 1 + max([int(n.split("=", 1)[1]) for n in done], default=-1)
     order = [F.col("passed_at")] if "passed_at" in records.columns else []
     placed = records.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
     w = Window.partitionBy("partition").orderBy(*order, F.col("key"), F.col("value"))
     numbered = (placed.withColumn("_n", F.row_number().over(w).cast("long"))
                 .join(F.broadcast(ends), "partition", "left")
                 .withColumn("offset", F.coalesce("_start", F.lit(0)) + F.col("_n") - 1))
+    stamp = F.col("passed_at") if "passed_at" in records.columns else F.current_timestamp()
     out = numbered.select("key", "value", F.lit(topic_name).alias("topic"), "partition", "offset",
-                          F.current_timestamp().alias("timestamp"))
-    write_batch(out, folder, batch_no)
+                          stamp.alias("timestamp"))
+    write_batch(out, folder, batch_id)
+
+
+# ---------------------------------------------------------------- producer
+
+def producer_stream(spark: SparkSession, polls_source: str, details: DataFrame, root: str,
+                    lateness: dt.timedelta = dt.timedelta(hours=4),
+                    files_per_trigger: int | None = None, trigger_seconds: int | None = None,
+                    hot_threshold: int = suppression.HOT_THRESHOLD):
+    """The producer: landed search polls in, framed ad records out.
+
+    Each micro-batch parses the polls, adds their ids to the sightings,
+    decides the due ones with the one-hour suppression (continuing from each
+    id's last pass), attaches the latest accepted captured detail of each
+    passed id and publishes the framed records to ``root/topic``.
+    Undecodable details are quarantined once, with reasons, in
+    ``root/quarantine``. With ``trigger_seconds`` the query keeps polling
+    and the returned handle's ``stop()`` stops it; otherwise it processes
+    what is available and returns None. A restart resumes from
+    ``root/checkpoint``; batch-numbered outputs make retried batches
+    rewrite, not repeat, their records.
+    """
+    from adwright.operators import ads
+    from adwright.plans.sightings import encode_passes
+
+    quarantine = f"{root}/quarantine"
+    if not path_exists(spark, f"{quarantine}/_SUCCESS"):
+        ads.reject_bad_records(details).write.mode("overwrite").parquet(quarantine)
+    found = ads.latest_accepted(details)
+    state = f"{root}/state"
+
+    def publish(batch_id) -> None:
+        passes = spark.read.parquet(f"{state}/passes/batch={batch_id}")
+        write_topic(encode_passes(passes, found), folder=f"{root}/topic", batch_id=int(batch_id))
+
+    def sightings_of(batch: DataFrame) -> DataFrame:
+        ids = searches.explode_search_ids(batch)
+        return ids.select("ad_id", F.col("polled_at").alias("observed_at"))
+
+    handler = _suppression_handler(spark, state, lateness, hot_threshold, sightings_of, publish)
+    stream = file_stream(spark, polls_source, POLL_SCHEMA, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation",
+                                                             f"{root}/checkpoint")
+    if trigger_seconds:
+        return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
+
+
+def finish_producer(spark: SparkSession, details: DataFrame, root: str,
+                    hot_threshold: int = suppression.HOT_THRESHOLD) -> None:
+    """Publish the records of the sightings still held back at the end."""
+    from adwright.operators import ads
+    from adwright.plans.sightings import encode_passes
+    found = ads.latest_accepted(details)
+    state = f"{root}/state"
+
+    def publish(batch_id) -> None:
+        passes = spark.read.parquet(f"{state}/passes/batch={batch_id}")
+        write_topic(encode_passes(passes, found), folder=f"{root}/topic", batch_id=int(batch_id))
+
+    flush_suppression(spark, state, hot_threshold, after_decide=publish)

@@ -165,3 +165,20 @@ def test_write_topic_numbers_offsets_per_partition(spark, base):
     # Published records decode back through the consumer path.
     decoded = topic.decode_topic_records(ingest.read_batches(spark, f"{root}/ads", ingest.TOPIC_SCHEMA))
     assert decoded.count() == 2 * n
+
+
+def test_producer_stream_equals_batch_records(spark, base):
+    from adwright.plans.sightings import producer_ingest_job
+    root, land, chunks, publish = landed(spark, base, "search_polls", 3)
+    details = spark.read.parquet(f"{base}/detail_responses.parquet")
+    publish(chunks[:1])
+    ingest.producer_stream(spark, land, details, f"{root}/producer", files_per_trigger=1)
+    publish(chunks[1:])
+    ingest.producer_stream(spark, land, details, f"{root}/producer", files_per_trigger=1)
+    ingest.finish_producer(spark, details, f"{root}/producer")
+    topic_rows = ingest.read_batches(spark, f"{root}/producer/topic", ingest.TOPIC_SCHEMA)
+    got = spark_rows(topic_rows.select("key", "value", F.col("timestamp").alias("passed_at")))
+    want = spark_rows(producer_ingest_job(spark, base))
+    assert same_rows(got, want), first_difference(got, want)
+    quarantined = spark.read.parquet(f"{root}/producer/quarantine").count()
+    assert quarantined > 0
