@@ -116,14 +116,17 @@ def _suppression_handler(spark: SparkSession, state: str, lateness: dt.timedelta
     tables = _tables(state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = to_sightings(batch).select("ad_id", "observed_at").where(
-            F.col("ad_id").isNotNull() & F.col("observed_at").isNotNull())
+        write_batch(to_sightings(batch).select("ad_id", "observed_at").where(
+            F.col("ad_id").isNotNull() & F.col("observed_at").isNotNull()),
+            f"{state}/arrivals", batch_id)
+        arrivals = spark.read.parquet(f"{state}/arrivals/batch={batch_id}")
+        newest = arrivals.agg(F.max("observed_at")).first()[0]
         pending_path = latest_version(spark, tables["pending"], before=batch_id)
         if pending_path:
             arrivals = arrivals.unionByName(spark.read.parquet(pending_path))
         pending = arrivals.distinct()
         progress_path = latest_version(spark, tables["progress"], before=batch_id)
-        seen = [to_sightings(batch).agg(F.max("observed_at")).first()[0]]
+        seen = [newest]
         if progress_path:
             seen.append(spark.read.parquet(progress_path).first()[0])
         seen = [s for s in seen if s is not None]
@@ -255,6 +258,38 @@ def write_topic(records: DataFrame, topic_name: str = "ads", kafka_servers: str
 
 # ---------------------------------------------------------------- producer
 
+def _staged_details(spark: SparkSession, details: DataFrame, root: str) -> DataFrame:
+    """Decode the captured details once per producer: the quarantine of
+    rejects (with reasons) and the latest accepted detail per requested id
+    are both written under ``root`` and read from there afterwards."""
+    from adwright.operators import ads
+    decoded_path, quarantine, found_path = (f"{root}/decoded", f"{root}/quarantine",
+                                            f"{root}/details")
+    if not path_exists(spark, f"{found_path}/_SUCCESS"):
+        ads.decode_details(details.select("fetch_id", "requested_id", "fetched_at", "http_status",
+                                          "body")).drop("body") \
+            .write.mode("overwrite").parquet(decoded_path)
+        decoded = spark.read.parquet(decoded_path)
+        (decoded.where(F.col("reason").isNotNull())
+         .select("fetch_id", "requested_id", "http_status", "reason")
+         .write.mode("overwrite").parquet(quarantine))
+        order = F.struct("fetched_at", "fetch_id")
+        (decoded.where(F.col("reason").isNull()).groupBy("requested_id")
+         .agg(F.max_by(F.struct("fetch_id", "ad"), order).alias("_d"))
+         .select("requested_id", "_d.fetch_id", "_d.ad")
+         .write.mode("overwrite").parquet(found_path))
+    return spark.read.parquet(found_path)
+
+
+def _publisher(spark: SparkSession, found: DataFrame, root: str):
+    from adwright.plans.sightings import encode_passes
+
+    def publish(batch_id) -> None:
+        passes = spark.read.parquet(f"{root}/state/passes/batch={batch_id}")
+        write_topic(encode_passes(passes, found), folder=f"{root}/topic", batch_id=int(batch_id))
+    return publish
+
+
 def producer_stream(spark: SparkSession, polls_source: str, details: DataFrame, root: str,
                     lateness: dt.timedelta = dt.timedelta(hours=4),
                     files_per_trigger: int | None = None, trigger_seconds: int | None = None,
@@ -265,31 +300,21 @@ def producer_stream(spark: SparkSession, polls_source: str, details: DataFrame,
     decides the due ones with the one-hour suppression (continuing from each
     id's last pass), attaches the latest accepted captured detail of each
     passed id and publishes the framed records to ``root/topic``.
-    Undecodable details are quarantined once, with reasons, in
-    ``root/quarantine``. With ``trigger_seconds`` the query keeps polling
-    and the returned handle's ``stop()`` stops it; otherwise it processes
-    what is available and returns None. A restart resumes from
+    Captured details are decoded once: undecodable ones are quarantined,
+    with reasons, in ``root/quarantine``. With ``trigger_seconds`` the query
+    keeps polling and the returned handle's ``stop()`` stops it; otherwise
+    it processes what is available and returns None. A restart resumes from
     ``root/checkpoint``; batch-numbered outputs make retried batches
     rewrite, not repeat, their records.
     """
-    from adwright.operators import ads
-    from adwright.plans.sightings import encode_passes
-
-    quarantine = f"{root}/quarantine"
-    if not path_exists(spark, f"{quarantine}/_SUCCESS"):
-        ads.reject_bad_records(details).write.mode("overwrite").parquet(quarantine)
-    found = ads.latest_accepted(details)
-    state = f"{root}/state"
-
-    def publish(batch_id) -> None:
-        passes = spark.read.parquet(f"{state}/passes/batch={batch_id}")
-        write_topic(encode_passes(passes, found), folder=f"{root}/topic", batch_id=int(batch_id))
+    found = _staged_details(spark, details, root)
 
     def sightings_of(batch: DataFrame) -> DataFrame:
         ids = searches.explode_search_ids(batch)
         return ids.select("ad_id", F.col("polled_at").alias("observed_at"))
 
-    handler = _suppression_handler(spark, state, lateness, hot_threshold, sightings_of, publish)
+    handler = _suppression_handler(spark, f"{root}/state", lateness, hot_threshold, sightings_of,
+                                   _publisher(spark, found, root))
     stream = file_stream(spark, polls_source, POLL_SCHEMA, files_per_trigger)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation",
                                                              f"{root}/checkpoint")
@@ -302,13 +327,6 @@ def producer_stream(spark: SparkSession, polls_source: str, details: DataFrame,
 def finish_producer(spark: SparkSession, details: DataFrame, root: str,
                     hot_threshold: int = suppression.HOT_THRESHOLD) -> None:
     """Publish the records of the sightings still held back at the end."""
-    from adwright.operators import ads
-    from adwright.plans.sightings import encode_passes
-    found = ads.latest_accepted(details)
-    state = f"{root}/state"
-
-    def publish(batch_id) -> None:
-        passes = spark.read.parquet(f"{state}/passes/batch={batch_id}")
-        write_topic(encode_passes(passes, found), folder=f"{root}/topic", batch_id=int(batch_id))
-
-    flush_suppression(spark, state, hot_threshold, after_decide=publish)
+    found = _staged_details(spark, details, root)
+    flush_suppression(spark, f"{root}/state", hot_threshold,
+                      after_decide=_publisher(spark, found, root))
