@@ -48,36 +48,50 @@ def _payload_schema() -> str:
 PAYLOAD_SCHEMA = _payload_schema()
 
 
-def _leaf_facts(raw: Column) -> Column:
-    """A leaf's JSON text and, for JSON strings, the string value.
+def _int_value(raw: Column) -> Column:
+    json = F.to_json(raw)
+    number = F.when(json.rlike("^-?[0-9]{1,10}$"), json.cast("long"))
+    from_number = F.when(number.between(INT32_MIN, INT32_MAX), number.cast("int"))
+    text = F.when(json.startswith('"'), F.try_variant_get(raw, "$", "string"))
+    return F.coalesce(from_number, digits_to_int(text))
 
-    The JSON text tells the type by its shape (a quote, digits, ``true``,
-    ``null``...), which is much cheaper than describing the variant's type.
-    """
+
+def _text_value(raw: Column) -> Column:
+    return F.when(F.to_json(raw).startswith('"'), F.try_variant_get(raw, "$", "string"))
+
+
+def _bool_value(raw: Column) -> Column:
     json = F.to_json(raw)
-    return F.struct(json.alias("json"),
-                    F.when(json.startswith('"'), F.try_variant_get(raw, "$", "string"))
-                    .alias("text"))
-
-
-def _leaf(facts: Column, path: str, dtype: T.DataType, required: bool) -> tuple[Column, Column]:
-    """(value, problem) of one leaf; problem is null when the leaf is fine."""
-    json, text = facts["json"], facts["text"]
-    absent = json.isNull() | (json == "null")
-    if isinstance(dtype, T.IntegerType):
-        number = F.when(json.rlike("^-?[0-9]{1,10}$"), json.cast("long"))
-        from_number = F.when(number.between(INT32_MIN, INT32_MAX), number.cast("int"))
-        value = F.coalesce(from_number, digits_to_int(text))
-        wrong = "not a 32-bit integer"
-    elif isinstance(dtype, T.BooleanType):
-        value = F.when(json == "true", F.lit(True)).when(json == "false", F.lit(False))
-        wrong = "not a boolean"
-    else:
-        value = text
-        wrong = "not a string"
-    problem = (F.when(absent, F.lit(f"{path} missing or null") if required else F.lit(None))
-               .when(value.isNull(), F.lit(f"{path} {wrong}")))
-    return F.when(~absent, value), problem
+    return F.when(json == "true", F.lit(True)).when(json == "false", F.lit(False))
+
+
+_KINDS = {"IntegerType()": (_int_value, "not a 32-bit integer"),
+          "StringType()": (_text_value, "not a string"),
+          "BooleanType()": (_bool_value, "not a boolean")}
+
+
+def _checked(paths: list[tuple[str, bool]], read, wrong: str) -> tuple[Column, Column]:
+    """Values and problems of same-typed leaves, as two arrays.
+
+    The leaves are checked by one ``transform`` over an array of their raw
+    variants, so each check's expression exists once however many leaves
+    share the type. A leaf's JSON type shows in the shape of its JSON text
+    (a quote, digits, ``true``, ``null``), which is cheaper to test than
+    describing the variant's type.
+    """
+    raws = F.array(*[F.col("_p." + path) for path, _ in paths])
+    names = F.array(*[F.lit(path) for path, _ in paths])
+    needed = F.array(*[F.lit(required) for _, required in paths])
+    values = F.transform(raws, lambda raw: F.when(
+        raw.isNotNull() & (F.to_json(raw) != "null"), read(raw)))
+    rows = F.arrays_zip(raws.alias("raw"), values.alias("value"), names.alias("name"),
+                        needed.alias("needed"))
+
+    def problem(row: Column) -> Column:
+        absent = row["raw"].isNull() | (F.to_json(row["raw"]) == "null")
+        return (F.when(absent & row["needed"], F.concat(row["name"], F.lit(" missing or null")))
+                .when(~absent & row["value"].isNull(), F.concat(row["name"], F.lit(f" {wrong}"))))
+    return values, F.transform(rows, problem)
 
 
 def decode_details(details: DataFrame) -> DataFrame:
@@ -94,25 +108,31 @@ def decode_details(details: DataFrame) -> DataFrame:
     complete = (F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
                 & text.startswith("{") & text.endswith("}"))
     parsed = parsed.withColumn("_ok", complete)
-    facts = F.struct(*[_leaf_facts(F.col("_p." + path)).alias(f"f{i}")
-                       for i, (path, _t, _r) in enumerate(AD_LEAVES)])
-    parsed = with_evaluated_once(parsed, facts, "_f")
-    leaves = []
-    for i, (path, dtype, required) in enumerate(AD_LEAVES):
-        value, problem = _leaf(F.col(f"_f.f{i}"), path, dtype, required)
-        leaves += [value.alias(f"v{i}"), problem.alias(f"e{i}")]
-    checked = with_evaluated_once(parsed, F.struct(*leaves), "_l")
-    values = {path: F.col(f"_l.v{i}") for i, (path, _t, _r) in enumerate(AD_LEAVES)}
-    problems = [F.col(f"_l.e{i}") for i in range(len(AD_LEAVES))]
+    groups: dict[str, list[tuple[str, bool]]] = {}
+    for path, dtype, required in AD_LEAVES:
+        groups.setdefault(repr(dtype), []).append((path, required))
+    checks = []
+    for kind, paths in groups.items():
+        read, wrong = _KINDS[kind]
+        values, problems = _checked(paths, read, wrong)
+        checks += [values.alias(f"v_{kind[:-6]}"), problems.alias(f"e_{kind[:-6]}")]
+    checked = with_evaluated_once(parsed, F.struct(*checks), "_l")
+    values = {}
+    for kind, paths in groups.items():
+        for i, (path, _required) in enumerate(paths):
+            values[path] = F.col(f"_l.v_{kind[:-6]}")[i]
+    found = F.flatten(F.array(*[F.col(f"_l.e_{kind[:-6]}") for kind in groups]))
+    first_problem = F.try_element_at(F.filter(found, lambda p: p.isNotNull()), F.lit(1))
     status = F.col("http_status")
     reason = (F.when(status.isNull() | (status != 200),
                      F.concat(F.lit("http status "), F.coalesce(status.cast("string"), F.lit("null"))))
               .when(F.col("body").isNull(), F.lit("empty body"))
               .when(~F.col("_ok"), F.lit("body is not one complete JSON object"))
-              .otherwise(F.coalesce(*problems)))
+              .otherwise(first_problem))
+    ordered = {path: values[path] for path, _t, _r in AD_LEAVES}
     return (checked.withColumn("reason", reason)
-            .withColumn("ad", F.when(F.col("reason").isNull(), _nest(values)))
-            .drop("_p", "_ok", "_f", "_l"))
+            .withColumn("ad", F.when(F.col("reason").isNull(), _nest(ordered)))
+            .drop("_p", "_ok", "_l"))
 
 
 def _nest(values: dict[str, Column]) -> Column:
