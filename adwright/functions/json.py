@@ -45,11 +45,6 @@ def document_bytes() -> Column:
     return json_bytes(document_struct())
 
 
-def row_struct(df: DataFrame) -> Column:
-    """All columns of a frame as one struct, in column order."""
-    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
-
-
 def parse_json_object(text: Column) -> Column:
     """Variant of a text holding one complete JSON object, else null.
 

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adwright.functions.ints import INT32_MAX, INT32_MIN, digits_to_int
 from adwright.functions.json import full_json, with_evaluated_once

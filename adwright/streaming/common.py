@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adwright.session import list_dirs, path_exists
@@ -108,15 +107,3 @@ def latest_version(spark: SparkSession, table: str, before: int | None = None) -
 def _batch_number(name: str) -> int:
     value = name.split("=", 1)[1]
     return int(value) if value.lstrip("-").isdigit() else 1 << 62
-
-
-def schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def max_or_none(df: DataFrame, col: str):
-    return df.agg(F.max(col)).first()[0]
