@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and DuckDB reference statements."""
+"""Row comparison between Spark results and the same result stated in DuckDB SQL."""
 
 from __future__ import annotations
 
