@@ -6,8 +6,8 @@ integers; strings as their UTF-8 byte length (so encoded) then the bytes;
 booleans as one byte; each optional field as a union with null first,
 written as 0 for null or 2 followed by the value.
 
-Encoding is a plain Spark expression (``concat`` of binary pieces), so it
-runs inside whole-stage code generation. Decoding walks variable-length
+Encoding is a plain Spark expression (binary pieces joined by ``concat``),
+so it runs JVM-side. Decoding walks variable-length
 fields one after another, which column expressions cannot do without
 repeating every earlier field per leaf, so it runs as an Arrow-batched
 pandas UDF over the value column only.
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adwright.functions.json import with_evaluated_once
 from adwright.schemas import AD_LEAVES, AD_SCHEMA_ID
 
 # ---------------------------------------------------------------- encoding
@@ -53,38 +54,46 @@ def zigzag(value: Column) -> Column:
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
 
+_INT, _BOOL, _TEXT = 0, 1, 2
+
+
+def _leaf_piece(leaf: Column) -> Column:
+    """Avro bytes of one described leaf (see ``with_encoded_ad``)."""
+    value = (F.when(leaf["kind"] == _INT, _varint(leaf["z"]))
+             .when(leaf["kind"] == _BOOL, F.when(leaf["flag"], _byte(1)).otherwise(_byte(0)))
+             .otherwise(F.concat(_varint(leaf["z"]), leaf["data"])))
+    return (F.when(leaf["required"], value)
+            .when(leaf["present"], F.concat(_byte(2), value))
+            .otherwise(_byte(0)))
+
+
 def with_encoded_ad(df: DataFrame, out: str, prefix: str = "",
                     schema_id: int = AD_SCHEMA_ID) -> DataFrame:
     """Add column ``out``: the framed Avro binary of the ad in ``df``.
 
     ``prefix`` names a struct column holding the ad (``"ad."``); by default
-    the ad's fields are top-level columns. The zigzag values are staged as
-    columns first; each is read several times by its varint, so Catalyst
-    keeps them in their own projection and the generated code stays small.
+    the ad's fields are top-level columns. Each leaf is described by one
+    struct of the same shape (kind, required, zigzag value or length, UTF-8
+    bytes, boolean, present); one ``transform`` turns the array of leaves
+    into byte pieces and one ``aggregate`` joins them, so the encoding
+    expression exists once however many leaves the ad has.
     """
-    staged, pieces = [], []
-    for i, (path, dtype, required) in enumerate(AD_LEAVES):
+    leaves = []
+    for path, dtype, required in AD_LEAVES:
         col = F.col(prefix + path)
         if isinstance(dtype, T.IntegerType):
-            staged.append(zigzag(col).alias(f"_z{i}"))
-            value = _varint(F.col(f"_z{i}"))
-            present = F.col(f"_z{i}").isNotNull()
+            kind, z, data, flag = _INT, zigzag(col), F.lit(None).cast("binary"), F.lit(None).cast("boolean")
         elif isinstance(dtype, T.BooleanType):
-            staged.append(col.alias(f"_z{i}"))
-            value = F.when(F.col(f"_z{i}"), _byte(1)).otherwise(_byte(0))
-            present = F.col(f"_z{i}").isNotNull()
+            kind, z, data, flag = _BOOL, F.lit(None).cast("long"), F.lit(None).cast("binary"), col
         else:
-            staged.append(F.encode(col, "UTF-8").alias(f"_s{i}"))
-            staged.append(zigzag(F.octet_length(F.encode(col, "UTF-8"))).alias(f"_z{i}"))
-            value = F.concat(_varint(F.col(f"_z{i}")), F.col(f"_s{i}"))
-            present = F.col(f"_s{i}").isNotNull()
-        if not required:
-            value = F.when(present, F.concat(_byte(2), value)).otherwise(_byte(0))
-        pieces.append(value)
-    temp = [c for c in [f"_z{i}" for i in range(len(AD_LEAVES))]
-            + [f"_s{i}" for i in range(len(AD_LEAVES))]]
-    encoded = df.select("*", *staged).withColumn(out, frame(F.concat(*pieces), schema_id))
-    return encoded.drop(*[c for c in temp if c in encoded.columns])
+            data = F.encode(col, "UTF-8")
+            kind, z, flag = _TEXT, zigzag(F.octet_length(data)), F.lit(None).cast("boolean")
+        leaves.append(F.struct(F.lit(kind).alias("kind"), F.lit(required).alias("required"),
+                               z.alias("z"), data.alias("data"), flag.alias("flag"),
+                               col.isNotNull().alias("present")))
+    pieces = F.transform(F.array(*leaves), _leaf_piece)
+    body = F.aggregate(pieces, F.unhex(F.lit("")), lambda acc, piece: F.concat(acc, piece))
+    return with_evaluated_once(df, frame(body, schema_id), out)
 
 
 def int32_bytes(value: Column) -> Column:
