@@ -182,3 +182,20 @@ def test_producer_stream_equals_batch_records(spark, base):
     assert same_rows(got, want), first_difference(got, want)
     quarantined = spark.read.parquet(f"{root}/producer/quarantine").count()
     assert quarantined > 0
+
+
+def test_producer_starts_and_stops_on_command(spark, base):
+    root, land, chunks, publish = landed(spark, base, "search_polls", 2)
+    details = spark.read.parquet(f"{base}/detail_responses.parquet")
+    publish(chunks)
+    query = ingest.producer_stream(spark, land, details, f"{root}/producer", trigger_seconds=1)
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not query.isActive
+    published = ingest.read_batches(spark, f"{root}/producer/topic", ingest.TOPIC_SCHEMA).count()
+    # Stopped before the end-of-input flush, so at most the full batch result.
+    from adwright.plans.sightings import producer_ingest_job
+    assert 0 < published <= producer_ingest_job(spark, base).count()
