@@ -27,3 +27,26 @@ def test_fetch_lands_every_url_with_retries(spark):
     assert rows["http://x/flaky"].http_status == 200
     assert rows["http://x/down"].http_status is None and "refused" in rows["http://x/down"].error
     assert all(r.fetched_at is not None for r in rows.values())
+
+
+def test_live_fetch_plans_land_one_row_per_request(spark, data_dir):
+    from adwright.operators import searches, suppression
+    from adwright.plans import fetching
+
+    base = f"{data_dir}/sf0.001"
+
+    def fake(url):
+        # Made-up service answering every request with a tiny body.
+        return 200, f"<html>{len(url)}</html>"
+
+    pages = fetching.fetch_live_listing_pages(spark, base, pages=2, fetcher=fake, tasks=2,
+                                              rate_per_task=1000.0)
+    kept = searches.distinct_searches(spark.read.parquet(f"{base}/saved_searches.parquet")).count()
+    rows = pages.collect()
+    assert len(rows) == 2 * kept and all(r.http_status == 200 and r.html for r in rows)
+    details = fetching.fetch_live_details(spark, base, "http://details.invalid/ad/", fetcher=fake,
+                                          tasks=4, rate_per_task=1000.0)
+    passes = suppression.suppress_repeats(spark.read.parquet(f"{base}/ad_sightings.parquet")).count()
+    landed = details.collect()
+    assert len(landed) == passes
+    assert len({r.fetch_id for r in landed}) == passes
