@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwright.llm import language, quality, vector_links, vector_search
+from adwright.llm import language, lines, ngram_model, quality, vector_links, vector_search
 from adwright.sources.tables import read_table
 
 
@@ -42,3 +42,17 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels").select("doc_id", "quality")
     model = quality.train_quality_model(documents.where("not held_out").join(labels, "doc_id"))
     return quality.score_quality(documents, model).drop("text")
+
+
+def documents_without_shared_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's line counts and the digest of the text left after dropping shared lines."""
+    documents = read_table(spark, base, "documents").select("doc_id", "text")
+    return (lines.drop_shared_lines(documents, min_documents=10)
+            .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
+
+
+def document_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them."""
+    documents = (read_table(spark, base, "documents").select("doc_id", "text")
+                 .withColumn("held_out", _remainder("doc_id", 7) == 2))
+    return ngram_model.score_texts(documents, learns=~F.col("held_out"))
