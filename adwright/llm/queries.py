@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwright.llm import language, lines, ngram_model, quality, vector_links, vector_search
+from adwright.llm import language, lines, mixing, ngram_model, packing, quality, vector_links, vector_search
 from adwright.sources.tables import read_table
 
 
@@ -56,3 +58,19 @@ def document_probabilities(spark: SparkSession, base: str) -> DataFrame:
     documents = (read_table(spark, base, "documents").select("doc_id", "text")
                  .withColumn("held_out", _remainder("doc_id", 7) == 2))
     return ngram_model.score_texts(documents, learns=~F.col("held_out"))
+
+
+def packed_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens.
+
+    The tokenizer's rank file is read from ``tokenizer_dir``, by default ``TOKENIZER_DIR``.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.tokenize_documents(read_table(spark, base, "documents"), ranks)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every use of every document in a mix of sources in which none repeats more than twice."""
+    documents = read_table(spark, base, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(documents, max_repeats=2.0).drop("text")
