@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwright.llm import language, lines, mixing, ngram_model, packing, quality, vector_links, vector_search
+from adwright.llm import (language, lines, mixing, near_duplicates, ngram_model, packing, quality,
+                          vector_links, vector_search, web_archive)
 from adwright.sources.tables import read_table
+from adwright.session import workspace
 
 
 def _remainder(column: str, divisor: int) -> Column:
@@ -74,3 +76,14 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every use of every document in a mix of sources in which none repeats more than twice."""
     documents = read_table(spark, base, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(documents, max_repeats=2.0).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The class of near-duplicates of every document, at four fifths of equal five-word shingles."""
+    return near_duplicates.group_near_duplicates(read_table(spark, base, "documents"), threshold=0.8)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as read back from the web archives it was written to."""
+    archives = web_archive.write_archives(read_table(spark, base, "pages"), workspace(spark, "warc"))
+    return web_archive.read_archives(archives).drop("payload")
