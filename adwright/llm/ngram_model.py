@@ -30,6 +30,19 @@ FOLLOWER_BYTES = 5
 FOLLOWER_BITS = np.int64(8 * FOLLOWER_BYTES)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The bytes of an array, all first bytes first, which compresses well for small or sorted numbers."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpack(blobs: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all packed arrays joined, and where each array begins."""
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(b.as_buffer(), np.uint8).reshape(width, -1).T for b in blobs]
+    values = np.concatenate(parts) if parts else np.zeros((0, width), np.uint8)
+    return np.ascontiguousarray(values).view(kind).ravel(), np.cumsum([0] + [len(p) for p in parts])
+
+
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of every text, each text closed by ``END``, and the tokens per text."""
     data, offsets = words.text_buffer(table["text"])
@@ -62,36 +75,32 @@ def _ask(shards: int):
         counts = np.bincount(reach.read, learns, len(reach.states)).astype("<u4")
         arc_counts = np.bincount(reach.arc, learns, len(reach.arcs)).astype("<u4")
         degrees = np.bincount(reach.arcs >> FOLLOWER_BITS, minlength=len(reach.states)).astype("<u4")
-        followers = reach.arcs.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :FOLLOWER_BYTES]
+        followers = reach.arcs.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :FOLLOWER_BYTES].copy()
         states, arcs = reach.cuts(shards)
         full = np.flatnonzero(np.diff(states))
         pieces = [(reach.states.astype("<u8"), states), (counts, states), (degrees, states),
                   (followers, arcs), (arc_counts, arcs)]
         return pa.table({"shard": full, "block": np.full(len(full), table["block"][0].as_py())} | {
-            name: pa.array([values[cut[s]:cut[s + 1]].tobytes() for s in full], pa.binary())
+            name: pa.array([_pack(values[cut[s]:cut[s + 1]]) for s in full], pa.binary())
             for name, (values, cut) in zip(("states", "counts", "degrees", "followers", "arc_counts"), pieces)})
     return run
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """Corpus-wide counts for every state and arc that the blocks ask of one shard."""
-    def joined(name: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-    states, own = np.unique(joined("states", "<u8"), return_inverse=True)
-    totals = np.bincount(own, joined("counts", "<u4"), len(states)).astype("<u4")
-    degrees = joined("degrees", "<u4")
-    followers = joined("followers", "u1").reshape(-1, FOLLOWER_BYTES)
+    asked, state_cuts = _unpack(table["states"], "<u8")
+    states, own = np.unique(asked, return_inverse=True)
+    totals = np.bincount(own, _unpack(table["counts"], "<u4")[0], len(states)).astype("<u4")
+    degrees = _unpack(table["degrees"], "<u4")[0]
+    followers, arc_cuts = _unpack(table["followers"], f"V{FOLLOWER_BYTES}")
     keys = np.zeros((len(followers), 8), np.uint8)
-    keys[:, :FOLLOWER_BYTES] = followers
+    keys[:, :FOLLOWER_BYTES] = followers.view(np.uint8).reshape(-1, FOLLOWER_BYTES)
     arcs, arc = np.unique(np.repeat(own, degrees) << FOLLOWER_BITS | keys.view("<i8").ravel(), return_inverse=True)
-    arc_totals = np.bincount(arc, joined("arc_counts", "<u4"), len(arcs)).astype("<u4")
+    arc_totals = np.bincount(arc, _unpack(table["arc_counts"], "<u4")[0], len(arcs)).astype("<u4")
     kinds = np.bincount(arcs[arc_totals > 0] >> FOLLOWER_BITS, minlength=len(states)).astype("<u4")
-    state_cuts = np.cumsum([0] + [len(x) // 8 for x in table["states"].to_pylist()])
-    arc_cuts = np.cumsum([0] + [len(x) // FOLLOWER_BYTES for x in table["followers"].to_pylist()])
 
     def split(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-        return pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+        return pa.array([_pack(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
 
     first = np.arange(len(table)) == 0
     return pa.table({"block": table["block"], "shard": table["shard"], "totals": split(totals[own], state_cuts),
@@ -103,7 +112,7 @@ def _traverse(train_tokens: int, vocabulary: int):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         reach = _Reach(table)
         answers = answers.sort_by("shard")
-        totals, kinds, arc_totals = (np.frombuffer(b"".join(answers[c].to_pylist()), "<u4").astype(float)
+        totals, kinds, arc_totals = (_unpack(answers[c], "<u4")[0].astype(float)
                                      for c in ("totals", "kinds", "arc_totals"))
         root = (totals + 1) / (train_tokens + vocabulary + 1)
         with np.errstate(divide="ignore", invalid="ignore"):
