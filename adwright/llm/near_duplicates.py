@@ -26,6 +26,9 @@ FUNCTIONS = 14
 TAKEN = 3
 PIVOTS = 3
 CELLS = 1 << 20
+COLUMNS = 4096
+CHUNK = 1024
+BUCKET_ROWS = 4096
 
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(1, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -138,6 +141,62 @@ def _verify(threshold: float):
     return run
 
 
+def _overlaps(texts: list[np.ndarray], left: np.ndarray) -> np.ndarray:
+    """Number of common shingles of every ``left`` text with every text, as matrix products."""
+    found = np.concatenate(texts)
+    _, column, uses = np.unique(found, return_inverse=True, return_counts=True)
+    shared = uses[column] > 1
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[shared]
+    column = (np.cumsum(uses > 1) - 1)[column[shared]]
+    out = np.zeros((len(left), len(texts)), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        held = np.zeros((len(texts), COLUMNS), dtype=np.float32)
+        held[row[part], column[part] - low] = 1
+        out += held[left] @ held.T
+    return out
+
+
+def _join_classes(threshold: float):
+    def run(table: pa.Table) -> pa.Table:
+        """Links between different classes of each candidate group, no more than it takes to join them."""
+        table = table.sort_by([(k, "ascending") for k in ("f", "value", "s", "t", "id")])
+        keys = np.stack([table[k].to_numpy() for k in ("f", "value", "s", "t")])
+        starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        ids, classes, stray = (table[k].to_numpy() for k in ("id", "class", "stray"))
+        known: dict[int, np.ndarray] = {}
+        for i, blob in zip(ids.tolist(), table["words"]):
+            if i not in known:
+                known[i] = shingles(np.frombuffer(blob.as_buffer(), "<u4").astype(np.uint64))
+        above: dict[int, int] = {}
+
+        def top(name: int) -> int:
+            while name in above:
+                name = above[name]
+            return name
+
+        out = []
+        for low, high in zip(starts, np.append(starts[1:], len(ids))):
+            own, first = np.unique(ids[low:high], return_index=True)
+            own_class = classes[low:high][first]
+            left = np.flatnonzero(np.isin(own, ids[low:high][stray[low:high]]))
+            texts = [known[i] for i in own.tolist()]
+            sizes = np.array([len(t) for t in texts])
+            common = _overlaps(texts, left)
+            close = common >= threshold * (sizes[left, None] + sizes - common) - 1e-3
+            close &= own_class[left, None] != own_class
+            for a, b in zip(*np.nonzero(close)):
+                x, y = top(int(own_class[left[a]])), top(int(own_class[b]))
+                if x != y and alignment_similarity(texts[left[a]], texts[b], threshold) >= threshold:
+                    above[max(x, y)] = min(x, y)
+                    out.append((own[left[a]], own[b]))
+        links = np.array(out, dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+    return run
+
+
 def group_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id, kept`` for every row of ``documents(doc_id, text)``.
 
@@ -151,7 +210,8 @@ def group_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataF
 
     Equal texts are compared once. In each group of candidates every text is
     first aligned with a few pivots, which joins most of the group; then only
-    texts that are still in different classes are aligned with each other.
+    classes that are still apart are compared, by counts of common shingles first,
+    inside tasks that pass on one link for each two classes they join.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -186,11 +246,21 @@ def group_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataF
     split = classed.join(mixed, ["f", "value"]).checkpoint()
     main = (split.groupBy("f", "value", "class").count().groupBy("f", "value")
             .agg(F.max(F.struct("count", "class"))["class"].alias("main")))
-    # Texts outside a group's largest class meet all texts of the other classes.
-    stray = (split.join(main, ["f", "value"]).where("class != main")
-             .select("f", "value", F.col("id").alias("own"), F.col("class").alias("own_class")))
-    more = confirmed(stray.join(split, ["f", "value"]).where("own_class != class").select(
-        F.least("id", "own").alias("a"), F.greatest("id", "own").alias("b")))
+    # Texts outside a group's largest class meet all its texts, a chunk of each at a time.
+    marked = split.join(main, ["f", "value"]).withColumn("stray", F.col("class") != F.col("main"))
+    sizes = marked.groupBy("f", "value").agg(F.ceil(F.count_if("stray") / CHUNK).alias("lefts"),
+                                             F.ceil(F.count("*") / CHUNK).alias("rights"))
+    sized = marked.drop("main").join(sizes, ["f", "value"]).checkpoint()
+    load = sized.agg(F.sum(F.col("lefts") + F.col("rights"))).first()[0] or 0
+    place, zero = F.xxhash64("id"), F.lit(0).cast("long")
+    lefts = sized.where("stray").select("f", "value", "id", "class", "stray", F.pmod(place, "lefts").alias("s"),
+                                        F.explode(F.sequence(zero, F.col("rights") - 1)).alias("t"))
+    rights = sized.select("f", "value", "id", "class", F.lit(False).alias("stray"),
+                          F.explode(F.sequence(zero, F.col("lefts") - 1)).alias("s"),
+                          F.pmod(place, "rights").alias("t"))
+    bucket = F.pmod(F.xxhash64("f", "value", "s", "t"), F.lit(load // BUCKET_ROWS + 1))
+    more = (lefts.union(rights).join(texts, "id").groupBy(bucket.alias("bucket"))
+            .applyInArrow(_join_classes(threshold), "a long, b long"))
     classes = connected_components(links.union(more)).withColumnRenamed("node", "id")
     found = groups.join(classes, "id", "left").select("key", "key2", F.coalesce("component", "id").alias("class_id"))
     placed = sketched.select("doc_id", "key", "key2").join(found, ["key", "key2"]).select("doc_id", "class_id").distinct()
