@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adwright.session import checkpoint_root
 
 GRID = 32
+SALTS = 64
 STEPS = 5
 
 
@@ -85,7 +86,10 @@ def mix_sources(documents: DataFrame, budget: int | None = None, max_entropy: fl
         "mix_source", "total", F.ceil(F.sqrt("rows")).alias("blocks"),
         (F.pow("share", F.lit(exponent)) / (powers[0] or 1)).alias("source_weight"),
         F.round(F.pow("share", F.lit(exponent)) / (powers[0] or 1) * size).cast("long").alias("source_budget"))
-    dealt = (sized.join(weights, "mix_source")
+    # A source may hold a large share of all rows, so its weight is joined in SALTS copies.
+    salted = weights.withColumn("mix_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = (sized.withColumn("mix_salt", F.pmod(F.hash("mix_hash"), F.lit(SALTS)))
+             .join(salted, ["mix_source", "mix_salt"])
              .withColumn("mix_block", F.pmod("mix_hash", F.col("blocks"))))
     # Of the last epoch only a part is used: its blocks are added up in that epoch's order.
     last = F.floor(F.col("source_budget") / F.col("total"))
