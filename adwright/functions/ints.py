@@ -24,10 +24,10 @@ def digits_to_int(col: Column, allow_minus: bool = False) -> Column:
     Leading zeros are allowed; signs only with ``allow_minus`` (one leading
     minus). Blank, spaced, fractional or grouped text gives null.
     """
-    pattern = "^-?[0-9]+$" if allow_minus else "^[0-9]+$"
-    as_long = F.when(F.length(col) <= 20, col).try_cast("decimal(38,0)")
-    ok = col.rlike(pattern) & as_long.between(INT32_MIN, INT32_MAX)
-    return F.when(ok, as_long.cast("int"))
+    pattern = r"^-?[0-9]+\z" if allow_minus else r"^[0-9]+\z"
+    digits = F.regexp_replace(col, r"^(-?)0+(?=[0-9])", "$1")
+    as_long = F.when(col.rlike(pattern) & (F.length(digits) <= 11), digits).try_cast("bigint")
+    return F.when(as_long.between(INT32_MIN, INT32_MAX), as_long.cast("int"))
 
 
 def parse_int_text(value) -> int | None:

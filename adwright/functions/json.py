@@ -45,19 +45,27 @@ def document_bytes() -> Column:
     return json_bytes(document_struct())
 
 
-def parse_json_object(text: Column) -> Column:
-    """Variant of a text holding one complete JSON object, else null.
+_LAST = "end of the text"
+
+
+def parse_json_value(text: Column) -> Column:
+    """Variant of a text holding exactly one complete JSON value, else null.
 
-    ``try_parse_json`` returns null for cut-off text but reads only the first
-    value, so text that does not end with the object's closing brace is
-    refused as well. Surrounding white space is ignored. The parse is
-    evaluated once per row even though the result is tested and returned.
+    ``try_parse_json`` alone reads the first value and ignores what follows.
+    Here the text becomes the first element of a list that a marker closes, so
+    cut-off text, a second value or trailing characters break the list's shape.
+    The parse is evaluated once per row.
     """
-    trimmed = F.trim(text, F.lit(" \t\r\n"))
-    return F.transform(
-        F.array(F.try_parse_json(trimmed)),
-        lambda v: F.when(v.isNotNull() & F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
-                         & F.endswith(trimmed, F.lit("}")), v))[0]
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LAST}"]')))
+    return F.transform(F.array(listed), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _LAST) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))[0]
+
+
+def parse_json_object(text: Column) -> Column:
+    """Variant of a text holding exactly one complete JSON object, else null."""
+    return F.transform(F.array(parse_json_value(text)), lambda v: F.when(
+        F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v))[0]
 
 
 def with_evaluated_once(df: DataFrame, col: Column, name: str) -> DataFrame:

@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwright.functions.ints import INT32_MAX, INT32_MIN, digits_to_int
-from adwright.functions.json import full_json, with_evaluated_once
+from adwright.functions.json import full_json, parse_json_object, with_evaluated_once
 from adwright.schemas import AD_LEAVES
-from adwright.session import spread_for_cpu
 
 
 def _payload_schema() -> str:
@@ -49,7 +48,7 @@ PAYLOAD_SCHEMA = _payload_schema()
 
 def _int_value(raw: Column) -> Column:
     json = F.to_json(raw)
-    number = F.when(json.rlike("^-?[0-9]{1,10}$"), json.cast("long"))
+    number = F.when(F.schema_of_variant(raw) == "BIGINT", F.try_variant_get(raw, "$", "bigint"))
     from_number = F.when(number.between(INT32_MIN, INT32_MAX), number.cast("int"))
     text = F.when(json.startswith('"'), F.try_variant_get(raw, "$", "string"))
     return F.coalesce(from_number, digits_to_int(text))
@@ -102,10 +101,10 @@ def decode_details(details: DataFrame) -> DataFrame:
     is null for rejected ones. Input columns are kept.
     """
     text = F.trim(F.col("body"), F.lit(" \t\r\n"))
-    parsed = with_evaluated_once(spread_for_cpu(details), F.from_json(
+    parsed = with_evaluated_once(details, F.from_json(
         text, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}), "_p")
     complete = (F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
-                & text.startswith("{") & text.endswith("}"))
+                & text.startswith("{") & parse_json_object(F.col("body")).isNotNull())
     parsed = parsed.withColumn("_ok", complete)
     groups: dict[str, list[tuple[str, bool]]] = {}
     for path, dtype, required in AD_LEAVES:

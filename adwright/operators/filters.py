@@ -354,9 +354,9 @@ def _form_path(schema: T.StructType, key: str) -> str | None:
 
 def _form_literal(dtype: T.DataType, text: str):
     """Convert form text to the column's type; a marker when impossible."""
-    text = text.strip()
     if isinstance(dtype, T.StringType):
         return text
+    text = text.strip()
     if isinstance(dtype, T.BooleanType):
         return {"true": True, "false": False}.get(text.lower(), _NO_MATCH)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -400,7 +400,7 @@ def form_to_query(schema: T.StructType, form: dict[str, str],
             lit = _form_literal(dtype, value)
             spec = {"$in": []} if lit is _NO_MATCH else {bound: lit}
         elif "," in value:
-            items = [_form_literal(dtype, v) for v in value.split(",") if v.strip()]
+            items = [_form_literal(dtype, v.strip()) for v in value.split(",") if v.strip()]
             spec = {"$in": [v for v in items if v is not _NO_MATCH]}
         else:
             lit = _form_literal(dtype, value)

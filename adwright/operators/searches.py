@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from adwright.functions.json import parse_json_object, with_evaluated_once
 from adwright.schemas import SEARCH_PARAMS
-from adwright.session import spread_for_cpu
 
 IDS_PER_PAGE = 100
 
+# No search has more pages; a larger count is a broken response, not a plan.
+MAX_PAGES = 1_000_000
+
 LISTING_HOST = "https://www.motorplatz.example"
 
 # Fixed query pairs of a listing result page, in URL order, with the saved
@@ -40,7 +42,7 @@ PAGINATION_SUFFIX = "&sort=standard&source=listpage_pagination&ustate=N%2CU"
 
 def valid_responses(polls: DataFrame) -> DataFrame:
     """Polls with status 200 and a completely parsing body, with ``_body``."""
-    ok = spread_for_cpu(polls.where(F.col("http_status") == 200))
+    ok = polls.where(F.col("http_status") == 200)
     return with_evaluated_once(ok, parse_json_object(F.col("body")), "_body") \
         .where(F.col("_body").isNotNull())
 
@@ -64,13 +66,14 @@ def plan_search_pages(polls: DataFrame) -> DataFrame:
 
     Pages run from ``floor(count / 100)`` down to 0 inclusive. The URL is
     the poll's request URL with its ``page`` value replaced, every other
-    parameter unchanged and in place.
+    parameter unchanged and in place. A response whose count is negative,
+    fractional or above ``MAX_PAGES`` pages plans nothing.
     """
     count_value = F.try_variant_get(F.col("_body"), "$.result.search_result.count", "variant")
     is_integer = F.schema_of_variant(count_value) == "BIGINT"
     count = F.try_variant_get(F.col("_body"), "$.result.search_result.count", "bigint")
     first_pages = (valid_responses(polls.where(F.col("page") == 0))
-                   .where(is_integer & (count >= 0))
+                   .where(is_integer & count.between(0, MAX_PAGES * IDS_PER_PAGE))
                    .select("poll_id", "request_url", count.alias("count"))
                    .dropDuplicates(["poll_id"]))
     last = F.floor(F.col("count") / IDS_PER_PAGE).cast("int")

@@ -170,7 +170,8 @@ def select_by_form_job(spark: SparkSession, base: str) -> DataFrame:
     """Documents selected and projected by an export form."""
     df = archive(spark, base)
     doc, proj = filters.form_to_query(df.schema, EXPORT_FORM, EXPORT_FORM_TICKED)
-    return projection.project(filters.filter_document(df, doc), proj)
+    return (projection.project(filters.filter_document(df, doc), proj)
+            .select("_id", "markNameEng", "USD", "autoData"))
 
 
 SELECT_BY_FORM_SQL = """

@@ -120,7 +120,8 @@ def export_filtered_job(spark: SparkSession, base: str) -> DataFrame:
                             projection=FILTERED_EXPORT_PROJECTION)
     schema = selection(spark, request).schema
     location = run_export(spark, request)
-    return read_export(spark, location, request.format, schema)
+    return (read_export(spark, location, request.format, schema)
+            .select("_id", "USD", "markNameEng", "modelNameEng", "autoData"))
 
 
 EXPORT_FILTERED_SQL = """

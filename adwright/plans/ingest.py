@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwright.operators import ads, searches, topic
+from adwright.functions.json import parse_json_value
+from adwright.operators import ads, topic
 from adwright.sources.tables import read_table
 
 
@@ -53,11 +54,9 @@ def to_keyed_documents_job(spark: SparkSession, base: str) -> DataFrame:
 def reject_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Per input source, records seen and records kept out of the store."""
     polls = read_table(spark, base, "search_polls")
-    valid = searches.valid_responses(polls).select("poll_id").distinct()
-    search = (polls.select("poll_id").distinct()
-              .join(valid.withColumn("_ok", F.lit(True)), "poll_id", "left")
-              .agg(F.count(F.lit(1)).alias("total"),
-                   F.count_if(F.col("_ok").isNull()).alias("rejected")))
+    parses = F.coalesce((F.col("http_status") == 200) & parse_json_value(F.col("body")).isNotNull(), F.lit(False))
+    search = (polls.select("poll_id", parses.alias("_ok")).groupBy("poll_id").agg(F.bool_or("_ok").alias("_ok"))
+              .agg(F.count(F.lit(1)).alias("total"), F.count_if(~F.col("_ok")).alias("rejected")))
     details = ads.decode_details(read_table(spark, base, "detail_responses")
                                  .select("fetch_id", "requested_id", "http_status", "body"))
     detail = details.agg(F.count(F.lit(1)).alias("total"),

@@ -111,18 +111,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     context.addPyFile(archive)
     _SHIPPED.add(id(context))
-
-
-def spread_for_cpu(df):
-    """Spread rows over the cluster's task slots before CPU-heavy parsing.
-
-    A large table already arrives in many scan partitions and is left as it
-    is; a table stored in few big files would otherwise parse in as many
-    tasks as it has files.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -21,11 +21,15 @@ from pyspark.sql import types as T
 from adwright.session import list_dirs, path_exists
 
 
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 files_per_trigger: int | None = None) -> DataFrame:
     """Stream of the Parquet files under ``path`` (a folder or one file),
-    oldest first, every existing file included (the earliest offset)."""
-    reader = spark.readStream.schema(schema)
+    oldest first, every existing file included (the earliest offset).
+    Files count whatever their modification date, so late uploads are read."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if _is_file(spark, path):
