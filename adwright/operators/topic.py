@@ -59,11 +59,11 @@ def to_documents(records: DataFrame) -> DataFrame:
     A re-sent ad becomes a new document. ``document`` is the compact JSON
     of the ad, null fields omitted.
     """
-    decoded = decode_records(records.select("key", "value", "topic", "partition", "offset"))
+    decoded = decode_records(records.select("key", "value", "topic", "partition", "offset", "timestamp"))
     return (decoded.where(F.col("error").isNull())
             .select(record_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("_id"),
                     "partition", "offset", compact_json(F.col("ad")).alias("document"),
-                    "topic", "ad"))
+                    "topic", "timestamp", "ad"))
 
 
 def keyed_id(key_int) -> F.Column:
@@ -85,10 +85,10 @@ def to_keyed_documents(records: DataFrame) -> DataFrame:
              .withColumn("_id", keyed_id(F.col("key_int")))
              .where(F.col("_id").isNotNull()))
     order = F.struct("timestamp", "partition", "offset")
-    first = F.min_by(F.struct("partition", "offset", "topic", "ad"), order).alias("_f")
+    first = F.min_by(F.struct("partition", "offset", "topic", "timestamp", "ad"), order).alias("_f")
     return (valid.groupBy("_id").agg(first)
-            .select("_id", "_f.partition", "_f.offset",
-                    compact_json(F.col("_f.ad")).alias("document"), "_f.topic", "_f.ad"))
+            .select("_id", "_f.partition", "_f.offset", compact_json(F.col("_f.ad")).alias("document"),
+                    "_f.topic", "_f.timestamp", "_f.ad"))
 
 
 def topic_rejects(records: DataFrame) -> DataFrame:

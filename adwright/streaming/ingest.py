@@ -59,18 +59,16 @@ def read_topic(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 # ---------------------------------------------------------------- discovery
 
-def discover_ids(polls: DataFrame, copy_delay: str = "7 days") -> DataFrame:
+def discover_ids(polls: DataFrame) -> DataFrame:
     """Sighted ids of a stream of landed responses.
 
-    ``copy_delay`` bounds how late a copy of a landed response may arrive
-    and still be recognised as one; it is also how long the deduplication
-    state lives.
+    A copy of a response is recognised however late it arrives, so the state
+    holds the id of every response seen.
     """
     ids = F.try_variant_get(F.col("_body"), "$.result.search_result.ids", "array<string>")
-    exploded = (searches.valid_responses(polls)
-                .select("poll_id", "polled_at", F.posexplode(ids).alias("position", "ad_id")))
-    return (exploded.withWatermark("polled_at", copy_delay)
-            .dropDuplicates(["poll_id", "position", "polled_at"])
+    listed = (searches.valid_responses(polls).select("poll_id", "polled_at", ids.alias("ids"))
+              .dropDuplicates(["poll_id"]))
+    return (listed.select("poll_id", "polled_at", F.posexplode("ids").alias("position", "ad_id"))
             .select("poll_id", F.col("position").cast("int"), "ad_id",
                     F.col("polled_at").alias("observed_at")))
 
@@ -183,28 +181,24 @@ def suppressed_passes(spark: SparkSession, state: str) -> DataFrame:
 DOCUMENT_ROW = T.StructType([
     T.StructField("_id", T.StringType()), T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("ad_json", T.StringType())])
+    T.StructField("timestamp", T.TimestampType()), T.StructField("ad_json", T.StringType())])
 
 
 def consume_topic(spark: SparkSession, source: str, store: str, checkpoint: str,
                   keyed: bool = False, files_per_trigger: int | None = None) -> None:
     """Store each decodable ad in ``store/live`` and ``store/archive``.
 
-    With ``keyed`` the ``_id`` is the record key (zero-padded to 24 digits)
-    and a key already stored by an earlier batch is skipped; otherwise it
-    is a stable hash of the record's position. Undecodable records go to
+    With ``keyed`` the ``_id`` is the record key (zero-padded to 24 digits);
+    each batch keeps its first record of a key, and ``stored_documents`` takes
+    the first of all batches. Otherwise the ``_id`` is a stable hash of the
+    record's position. Undecodable records go to
     ``store/quarantine`` with a reason.
     """
     stream = file_stream(spark, source, TOPIC_SCHEMA, files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if keyed:
-            docs = topic.to_keyed_documents(batch)
-            earlier = read_batches(spark, f"{store}/archive", DOCUMENT_ROW, before=batch_id)
-            docs = docs.join(earlier.select("_id"), "_id", "left_anti")
-        else:
-            docs = topic.to_documents(batch)
-        rows = docs.select("_id", "topic", "partition", "offset", full_json(F.col("ad")).alias("ad_json"))
+        docs = topic.to_keyed_documents(batch) if keyed else topic.to_documents(batch)
+        rows = docs.select("_id", "topic", "partition", "offset", "timestamp", full_json(F.col("ad")).alias("ad_json"))
         write_batch(rows, f"{store}/archive", batch_id)
         written = spark.read.parquet(f"{store}/archive/batch={batch_id}")
         write_batch(written, f"{store}/live", batch_id)
@@ -214,7 +208,12 @@ def consume_topic(spark: SparkSession, source: str, store: str, checkpoint: str,
 
 
 def stored_documents(spark: SparkSession, store: str, table: str = "archive") -> DataFrame:
-    return read_batches(spark, f"{store}/{table}", DOCUMENT_ROW)
+    """The stored documents, one per ``_id``: the first by timestamp, partition
+    and offset, in whatever order the records arrived."""
+    rows = read_batches(spark, f"{store}/{table}", DOCUMENT_ROW)
+    kept = [c for c in rows.columns if c != "_id"]
+    first = F.min_by(F.struct(*kept), F.struct("timestamp", "partition", "offset"))
+    return rows.groupBy("_id").agg(first.alias("_f")).select("_id", "_f.*")
 
 
 # ---------------------------------------------------------------- producer sink

@@ -107,40 +107,35 @@ def test_read_topic_copies_every_record(spark, base):
 @pytest.mark.parametrize("keyed", [False, True])
 def test_consumer_stores_live_and_archive(spark, base, keyed):
     root, land, chunks, publish = landed(spark, base, "topic_records", 3)
-    publish(chunks[:1])
+    # The newest records land first.
+    publish(chunks[:0:-1])
     ingest.consume_topic(spark, land, f"{root}/store", f"{root}/ckpt", keyed=keyed, files_per_trigger=1)
-    publish(chunks[1:])
+    publish(chunks[:1])
     ingest.consume_topic(spark, land, f"{root}/store", f"{root}/ckpt", keyed=keyed, files_per_trigger=1)
     archive_rows = spark_rows(ingest.stored_documents(spark, f"{root}/store"))
     live_rows = spark_rows(ingest.stored_documents(spark, f"{root}/store", "live"))
     assert same_rows(archive_rows, live_rows)
     records = spark.read.parquet(f"{base}/topic_records.parquet")
     batch = topic.to_keyed_documents(records) if keyed else topic.to_documents(records)
-    want = {(r["_id"], r["partition"], r["offset"]) for r in spark_rows(batch)}
-    got = {(r["_id"], r["partition"], r["offset"]) for r in archive_rows}
-    if keyed:
-        # Batches decide first-stored ids in arrival order; ids must match.
-        assert {g[0] for g in got} == {w[0] for w in want}
-        assert len(got) == len(archive_rows)
-    else:
-        assert got == want
+    want = spark_rows(batch.select("_id", "topic", "partition", "offset", "timestamp",
+                                   F.to_json("ad", {"ignoreNullFields": "false"}).alias("ad_json")))
+    assert same_rows(archive_rows, want), first_difference(archive_rows, want)
 
 
 def test_scrape_cycle_equals_batch_insert(spark, base):
     root, land, chunks, publish = landed(spark, base, "listing_pages", 3)
     stored = spark.read.parquet(f"{base}/listings.parquet")
     saved = spark.read.parquet(f"{base}/saved_searches.parquet")
-    publish(chunks[:1])
+    publish(chunks[:0:-1])
     scrape.scrape_stream(spark, land, saved, stored, f"{root}/state", f"{root}/ckpt", files_per_trigger=1)
-    publish(chunks[1:])
+    publish(chunks[:1])
     scrape.scrape_stream(spark, land, saved, stored, f"{root}/state", f"{root}/ckpt", files_per_trigger=1)
     got = spark_rows(scrape.listings_after(spark, stored, f"{root}/state"))
     pages = spark.read.parquet(f"{base}/listing_pages.parquet")
     normalized = listings.normalize_listings(listings.extract_listings(pages), saved)
     new = listings.storable(listings.new_listings(normalized, stored))
     want = spark_rows(stored.select(*new.columns).unionByName(new))
-    assert len(got) == len(want)
-    assert {r["ad_link"] for r in got} == {r["ad_link"] for r in want}
+    assert same_rows(got, want), first_difference(got, want)
     counters = {r["job_id"]: (r["documentsFetched"], r["documentsSaved"])
                 for r in spark_rows(scrape.counters_after(spark, saved, f"{root}/state"))}
     fetched = {r["job_id"]: r["n"] for r in spark_rows(normalized.groupBy("job_id").agg(F.count("*").alias("n")))}
