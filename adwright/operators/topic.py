@@ -96,3 +96,20 @@ def topic_rejects(records: DataFrame) -> DataFrame:
     decoded = decode_records(records.select("key", "value", "topic", "partition", "offset"))
     return (decoded.where(F.col("error").isNotNull())
             .select("topic", "partition", "offset", F.col("error").alias("reason")))
+
+
+def audit_keyed_ingest(records: DataFrame) -> DataFrame:
+    """What keyed ingest does with each record: ``topic, partition, offset, outcome, _id``.
+
+    ``bad_value`` and ``bad_key`` records are kept out of the store, as are
+    ``repeated`` ones, whose key an earlier record (by timestamp, partition and
+    offset) already has; the others are ``stored``.
+    """
+    place = F.struct("timestamp", "partition", "offset")
+    decoded = (decode_records(records.select("key", "value", "topic", "partition", "offset", "timestamp"))
+               .select("topic", "partition", "offset", place.alias("place"), "error",
+                       F.when(F.col("error").isNull(), keyed_id(F.col("key_int"))).alias("_id")))
+    firsts = decoded.where("_id is not null").groupBy("_id").agg(F.min("place").alias("first"))
+    outcome = (F.when(F.col("error").isNotNull(), "bad_value").when(F.col("_id").isNull(), "bad_key")
+               .when(F.col("place") != F.col("first"), "repeated").otherwise("stored"))
+    return decoded.join(firsts, "_id", "left").select("topic", "partition", "offset", outcome.alias("outcome"), "_id")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwright.operators import aggregates, filters, ordering, projection
+from adwright.operators import aggregates, filters, market, ordering, projection
 from adwright.sources.tables import read_table
 
 ARCHIVE = "ad_documents"
@@ -296,3 +296,24 @@ FEED_SQL = f"""
 SELECT seq, modelNameEng AS model, markNameEng AS brand, autoData.year AS year,
        autoData.raceInt AS mileage, USD AS price, addDate AS published
 FROM ad_documents WHERE {FEED_PREDICATE_SQL}"""
+
+
+# ---------------------------------------------------------------- market
+
+def market_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """The archived market per make, model and year."""
+    return market.market_report(archive(spark, base))
+
+
+MARKET_REPORT_SQL = """
+WITH latest AS (
+  SELECT * FROM ad_documents WHERE autoData.autoId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY autoData.autoId ORDER BY seq DESC) = 1),
+timed AS (
+  SELECT *, epoch(try_strptime(soldDate, '%Y-%m-%d %H:%M:%S')) - epoch(try_strptime(addDate, '%Y-%m-%d %H:%M:%S')) AS seconds
+  FROM latest)
+SELECT markId, modelId, autoData.year AS year, min(markNameEng) AS make, min(modelNameEng) AS model,
+       count(*) AS ads, median(USD)::DOUBLE AS median_usd, median(autoData.raceInt)::DOUBLE AS median_race,
+       count(*) FILTER (autoData.isSold) / count(*) AS sold_share,
+       median(seconds / 86400) FILTER (autoData.isSold) AS median_days
+FROM timed GROUP BY ALL"""

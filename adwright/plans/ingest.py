@@ -74,3 +74,8 @@ def reject_counts_job(spark: SparkSession, base: str) -> DataFrame:
 def topic_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
     """Undecodable topic records with the reason each was kept out."""
     return topic.topic_rejects(read_table(spark, base, "topic_records"))
+
+
+def audit_keyed_ingest_job(spark: SparkSession, base: str) -> DataFrame:
+    """The outcome of every topic record under keyed ingest."""
+    return topic.audit_keyed_ingest(read_table(spark, base, "topic_records"))
