@@ -8,6 +8,8 @@ collide and nothing a caller passed in is ever removed.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,8 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    Raises when neither is set: on a cluster a machine-local folder would be
-    lost with its executor.
+    When neither is set, a session that runs in one process gets a temporary
+    folder; a cluster, where such a folder would be lost with its executor,
+    gets an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -45,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adwright-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")
@@ -94,7 +100,6 @@ def ship_package(spark: SparkSession) -> None:
     puts it on its path.
     """
     import os
-    import tempfile
     import zipfile
 
     context = spark.sparkContext
