@@ -107,13 +107,14 @@ def _probe(min_documents: int):
     return run
 
 
-def drop_shared_lines(documents: DataFrame, min_documents: int = 10) -> DataFrame:
+def drop_shared_lines(documents: DataFrame, min_documents: int = 10, spare_copies: bool = False) -> DataFrame:
     """``documents`` with ``text`` less the lines whose key occurs in at least ``min_documents`` documents.
 
     Adds ``n_lines`` (before dropping) and ``n_dropped``; columns of these
     names are replaced. Empty keys are never dropped. Null and empty texts are
     one empty line and come out as empty texts; a text that loses all its lines
-    becomes empty too. Every row counts as a document, also where ``doc_id`` is
+    becomes empty too, or stays whole with ``spare_copies``: such texts are
+    mostly copies, of which a later step can keep one. Every row counts as a document, also where ``doc_id`` is
     null or repeated.
     """
     ship_package(documents.sparkSession)
@@ -131,6 +132,8 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10) -> DataFram
         for text in table["text"].to_pylist():
             lines, keys = line_keys(text)
             kept = [line for line, key in zip(lines, keys) if key not in shared]
+            if spare_copies and not any(line.strip(BLANKS) for line in kept):
+                kept = lines
             texts.append(b"\n".join(kept))
             before.append(len(lines))
             gone.append(len(lines) - len(kept))

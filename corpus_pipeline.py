@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop lines found in ten documents or more, and documents left without text."""
-    cleaned = lines.drop_shared_lines(docs, min_documents=10).where(F.col("text").rlike(r"\S"))
+    """Drop lines found in ten documents or more, but leave texts made up of such lines to the next stage."""
+    cleaned = lines.drop_shared_lines(docs, min_documents=10, spare_copies=True)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

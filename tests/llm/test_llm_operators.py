@@ -48,6 +48,13 @@ def test_lines_match_brute_force(spark, odd_documents):
     assert got == want
 
 
+def test_texts_of_shared_lines_only_can_be_spared(spark):
+    rows = [(i, "shared\nlines") for i in range(3)] + [(3, "shared\nown")]
+    found = lines.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), 2, spare_copies=True)
+    assert sorted((r.doc_id, r.text, r.n_dropped) for r in found.collect()) == [
+        (0, "shared\nlines", 0), (1, "shared\nlines", 0), (2, "shared\nlines", 0), (3, "own", 1)]
+
+
 def test_perfect_hash_gives_every_value_its_own_slot():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 50_000).astype(np.uint64))
     index = lines.PerfectHash(values)
