@@ -5,195 +5,99 @@ passes; a later one passes only when it is more than ``ttl`` after the id's
 last *passed* sighting. Suppressed sightings never extend the hour, and at
 most one sighting per id and instant passes.
 
-The passes of an id form a chain: from a passed instant ``t`` the next pass
-is the first instant after ``t + ttl``. Two paths compute it, both exact:
-
-* Ids with at most ``hot_threshold`` distinct instants are hash-partitioned
-  by id and sorted by ``(id, t)``; a ``mapInPandas`` walk streams each
-  partition's Arrow batches with numpy ``searchsorted`` jumps, carrying the
-  current id's last pass across batch boundaries.
-* Hotter ids (a promoted ad can hold a tenth or a third of all sightings)
-  are never gathered into one task. Each instant's successor is found with
-  windows partitioned by ``(id, hour bucket)``; then the chain from each
-  id's first instant is marked by pointer doubling: ``log2(hour buckets)``
-  rounds of joins keyed by ``(id, instant)``, checkpointed every round.
-  Passes are more than ``ttl`` apart, so a chain visits at most one node
-  per bucket and the round count depends on an id's time span, not on its
-  row count.
-
-Incremental runs pass ``seeds``: each id's last pass so far. A seed joins
-the id's instants as the chain's start and is left out of the output.
+The passes form chains: after a pass at ``t`` comes the first instant later
+than ``t + ttl``. An instant with no other one in the ``ttl`` before it always
+passes, so it starts a chain of its own. Every instant's successor is found
+with windows over one id's hour, and the chains are followed by pointer
+doubling: each round joins on ``(id, instant)`` and reaches twice as far. Short
+chains leave the rounds early; their number depends on how many hours an id
+stays in view without a break, not on its row count, and no task ever holds
+all instants of an id.
 """
 
 from __future__ import annotations
 
-import logging
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adwright.session import ship_package
-
-log = logging.getLogger(__name__)
+from adwright.session import workspace
 
 TTL_SECONDS = 3600
-HOT_THRESHOLD = 250_000
-MAX_HOT_IDS = 100_000
 
-_NODE_SCHEMA = "ad_id string, t long"
 
+def sighting_instants(sightings: DataFrame, ttl_us: int) -> DataFrame:
+    """Distinct ``(ad_id, t)`` with ``t`` in microseconds, and the ``hour`` (of
+    length ``ttl``) that holds it; identical sightings collapse map-side."""
+    return (sightings.select("ad_id", F.unix_micros("observed_at").alias("t"))
+            .where(F.col("ad_id").isNotNull() & F.col("t").isNotNull()).distinct()
+            .withColumn("hour", F.expr(f"(t - pmod(t, {ttl_us})) div {ttl_us}")))
 
-def sighting_nodes(sightings: DataFrame, id_col: str = "ad_id",
-                   time_col: str = "observed_at") -> DataFrame:
-    """Distinct ``(ad_id, t)`` with ``t`` in microseconds; identical
-    sightings collapse map-side before the shuffle."""
-    return (sightings.select(F.col(id_col).alias("ad_id"),
-                             F.unix_micros(F.col(time_col)).alias("t"))
-            .where(F.col("ad_id").isNotNull() & F.col("t").isNotNull())
-            .distinct())
 
+def id_hours(instants: DataFrame, ttl_us: int) -> DataFrame:
+    """One row per id and hour: its ``first`` instant, whether that ``starts`` a
+    chain, and the same of the id's next two hours in view (``one``, ``two``)."""
+    order = Window.partitionBy("ad_id").orderBy("hour")
+    spans = instants.groupBy("ad_id", "hour").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    before = F.lag("last").over(order)
+    spans = spans.withColumn("starts", before.isNull() | (F.col("first") - before > ttl_us))
+    span = F.struct("hour", "first", "starts")
+    return spans.select("ad_id", "hour", "first", "starts",
+                        F.lead(span, 1).over(order).alias("one"), F.lead(span, 2).over(order).alias("two"))
 
-# ---------------------------------------------------------------- grouped path
 
-def _chain_over_sorted(ttl_us: int):
-    """Walk partitions sorted by ``(ad_id, t)`` batch by batch.
+def successors(instants: DataFrame, hours: DataFrame, ttl_us: int) -> DataFrame:
+    """For each ``(ad_id, t)``, ``next``: the first instant after ``t + ttl``,
+    left out where that instant starts a chain of its own.
 
-    The current id and its last pass carry over batch boundaries, so memory
-    is bounded by one Arrow batch whatever the size of an id's group.
-    """
-    def scan(batches):
-        current, last = None, None
-        for pdf in batches:
-            ids = pdf["ad_id"].to_numpy()
-            times = pdf["t"].to_numpy()
-            seeds = pdf["seed"].to_numpy()
-            out_ids, out_times = [], []
-            if len(ids):
-                cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-                for start, stop in zip(np.r_[0, cuts], np.r_[cuts, len(ids)]):
-                    if ids[start] != current:
-                        current, last = ids[start], None
-                    segment = times[start:stop]
-                    i = 0 if last is None else int(np.searchsorted(segment, last + ttl_us, "right"))
-                    while i < len(segment):
-                        last = segment[i]
-                        if not seeds[start + i]:
-                            out_ids.append(current)
-                            out_times.append(last)
-                        i = int(np.searchsorted(segment, last + ttl_us, "right"))
-            yield pd.DataFrame({"ad_id": pd.Series(out_ids, dtype=object),
-                                "t": pd.Series(out_times, dtype="int64")})
-    return scan
-
-
-def _grouped_passes(nodes: DataFrame, ttl_us: int) -> DataFrame:
-    ship_package(nodes.sparkSession)
-    ordered = nodes.repartition("ad_id").sortWithinPartitions("ad_id", "t")
-    return ordered.mapInPandas(_chain_over_sorted(ttl_us), _NODE_SCHEMA)
-
-
-# ---------------------------------------------------------------- parallel path
-
-def successors(nodes: DataFrame, ttl_us: int) -> DataFrame:
-    """For each ``(ad_id, t)``, ``nxt``: the first instant after ``t + ttl``.
-
-    The answer lies in the next hour bucket (found by a running window over
-    that bucket's instants merged with the queries) or is the first instant
-    of the first non-empty bucket two or more ahead (found over per-bucket
-    minima). No window spans more than one id's hour, or one id's bucket
-    list.
+    The successor lies in the next hour (found by a running window over that
+    hour's instants merged with the questions) or is the first instant of the
+    first hour in view after that.
     """
-    bucketed = nodes.withColumn("bk", F.expr(f"t div {ttl_us}"))
-    data = bucketed.select("ad_id", "bk", F.col("t").alias("key"), F.lit(0).alias("kind"),
-                           F.col("t").alias("dt"), F.lit(None).cast("long").alias("qt"))
-    queries = bucketed.select("ad_id", (F.col("bk") + 1).alias("bk"),
-                              (F.col("t") + ttl_us).alias("key"), F.lit(1).alias("kind"),
-                              F.lit(None).cast("long").alias("dt"), F.col("t").alias("qt"))
-    w = (Window.partitionBy("ad_id", "bk").orderBy(F.col("key").desc(), F.col("kind").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    near = (data.unionByName(queries)
-            .withColumn("near", F.last("dt", ignorenulls=True).over(w))
-            .where(F.col("kind") == 1)
-            .select("ad_id", (F.col("bk") - 1).alias("bk"), F.col("qt").alias("t"), "near"))
-    firsts = bucketed.groupBy("ad_id", "bk").agg(F.min("t").alias("first_t"))
-    w2 = Window.partitionBy("ad_id").orderBy("bk")
-    far = firsts.select(
-        "ad_id", "bk",
-        F.when(F.lead("bk", 1).over(w2) >= F.col("bk") + 2, F.lead("first_t", 1).over(w2))
-        .otherwise(F.lead("first_t", 2).over(w2)).alias("far"))
-    return (near.join(far, ["ad_id", "bk"])
-            .select("ad_id", "t", F.coalesce("near", "far").alias("nxt")))
-
-
-def _doubling_passes(nodes: DataFrame, ttl_us: int) -> DataFrame:
-    buckets = nodes.select("ad_id", F.expr(f"t div {ttl_us}").alias("bk")).distinct()
-    longest = buckets.groupBy("ad_id").count().agg(F.max("count")).first()[0]
-    if not longest:
-        return nodes.limit(0).select("ad_id", "t")
-    rounds = max(0, math.ceil(math.log2(longest)))
-    jump = successors(nodes, ttl_us).checkpoint()
-    marked = nodes.groupBy("ad_id").agg(F.min("t").alias("t")).checkpoint()
-    for step in range(rounds):
-        reached = (marked.join(jump, ["ad_id", "t"])
-                   .where(F.col("nxt").isNotNull())
-                   .select("ad_id", F.col("nxt").alias("t")))
-        marked = marked.unionByName(reached).checkpoint()
-        if step < rounds - 1:
-            a, b = jump.alias("a"), jump.alias("b")
-            jump = (a.join(b, (F.col("a.ad_id") == F.col("b.ad_id")) & (F.col("a.nxt") == F.col("b.t")),
-                           "left")
-                    .select(F.col("a.ad_id").alias("ad_id"), F.col("a.t").alias("t"),
-                            F.col("b.nxt").alias("nxt"))
-                    .checkpoint())
-    return marked
-
-
-# ---------------------------------------------------------------- entry point
-
-def suppress_repeats(sightings: DataFrame, ttl_seconds: int = TTL_SECONDS,
-                     hot_threshold: int = HOT_THRESHOLD, seeds: DataFrame | None = None,
-                     id_col: str = "ad_id", time_col: str = "observed_at") -> DataFrame:
-    """Passed sightings: ``ad_id, observed_at``.
-
-    ``seeds`` (``ad_id, last_pass`` as timestamps) continues earlier runs:
-    an id's chain starts at its last pass, sightings at or before it are
-    repeats, and the seed itself is not returned.
+    answers = instants.select("ad_id", "hour", F.col("t").alias("at"), F.lit(0).alias("asks"),
+                              F.col("t").alias("found"), F.lit(None).cast("long").alias("t"))
+    questions = instants.select("ad_id", (F.col("hour") + 1).alias("hour"), (F.col("t") + ttl_us).alias("at"),
+                                F.lit(1).alias("asks"), F.lit(None).cast("long").alias("found"), "t")
+    later = (Window.partitionBy("ad_id", "hour").orderBy(F.desc("at"), F.desc("asks"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    near = (answers.unionByName(questions).withColumn("near", F.last("found", ignorenulls=True).over(later))
+            .where("asks = 1").select("ad_id", (F.col("hour") - 1).alias("hour"), "t", "near"))
+    far = F.when(F.col("one.hour") > F.col("hour") + 1, F.col("one")).otherwise(F.col("two"))
+    ahead = hours.select("ad_id", "hour", F.when(F.col("one.starts"), F.col("one.first")).alias("start"),
+                         F.when(~far["starts"], far["first"]).alias("far"))
+    follows = (F.when(F.col("near").isNull(), F.col("far"))
+               .when(~F.col("near").eqNullSafe(F.col("start")), F.col("near")))
+    return (near.join(ahead, ["ad_id", "hour"]).select("ad_id", "t", follows.alias("next"))
+            .where(F.col("next").isNotNull()))
+
+
+def suppress_repeats(sightings: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Passed sightings of ``sightings`` (``ad_id, observed_at``), with the same two columns.
+
+    Every round is written as a table of its own under the checkpoint folder.
     """
-    ttl_us = ttl_seconds * 1_000_000
-    nodes = sighting_nodes(sightings, id_col, time_col).withColumn("seed", F.lit(False))
-    if seeds is not None:
-        seed_nodes = seeds.select("ad_id", F.unix_micros("last_pass").alias("t"),
-                                  F.lit(True).alias("seed"))
-        newer = nodes.join(seed_nodes.select("ad_id", F.col("t").alias("_s")), "ad_id", "left")
-        nodes = (newer.where(F.col("_s").isNull() | (F.col("t") > F.col("_s")))
-                 .drop("_s").unionByName(seed_nodes))
-    # Raw sighting counts bound each id's distinct instants from above and
-    # need no extra pass over the deduplicated nodes.
-    counts = sightings.groupBy(F.col(id_col).alias("ad_id")).count()
-    hot = counts.where(F.col("count") > hot_threshold).select("ad_id")
-    n_hot = hot.count()
-    if n_hot == 0:
-        passes = _grouped_passes(nodes, ttl_us)
-    elif n_hot > MAX_HOT_IDS:
-        log.info("%d ids above the group threshold; all ids take the parallel path", n_hot)
-        passes = _strip_seeds(_doubling_passes(nodes.drop("seed"), ttl_us), nodes)
-    else:
-        hot = F.broadcast(hot.checkpoint())
-        cool_nodes = nodes.join(hot, "ad_id", "left_anti")
-        hot_nodes = nodes.join(hot, "ad_id", "left_semi")
-        passes = _grouped_passes(cool_nodes, ttl_us).unionByName(
-            _strip_seeds(_doubling_passes(hot_nodes.drop("seed"), ttl_us), hot_nodes))
+    spark, ttl_us = sightings.sparkSession, ttl_seconds * 1_000_000
+    folder = workspace(spark, "suppression")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    instants = written(sighting_instants(sightings, ttl_us), "instants")
+    hours = written(id_hours(instants, ttl_us), "hours")
+    written(hours.where("starts").select("ad_id", F.col("first").alias("t")), "passes/0")
+    jumps = written(successors(instants, hours, ttl_us), "jumps/0")
+    steps = 0
+    while not jumps.isEmpty():
+        passes = spark.read.schema("ad_id string, t long").parquet(*[f"{folder}/passes/{n}" for n in range(steps + 1)])
+        steps += 1
+        written(passes.join(jumps, ["ad_id", "t"]).select("ad_id", F.col("next").alias("t")), f"passes/{steps}")
+        onward = jumps.select("ad_id", F.col("t").alias("next"), F.col("next").alias("after"))
+        jumps = written(jumps.join(onward, ["ad_id", "next"]).select("ad_id", "t", F.col("after").alias("next")),
+                        f"jumps/{steps}")
+    passes = spark.read.schema("ad_id string, t long").parquet(*[f"{folder}/passes/{n}" for n in range(steps + 1)])
     return passes.select("ad_id", F.timestamp_micros("t").alias("observed_at"))
 
 
-def _strip_seeds(passes: DataFrame, nodes: DataFrame) -> DataFrame:
-    seeds = nodes.where(F.col("seed")).select("ad_id", "t")
-    return passes.join(seeds, ["ad_id", "t"], "left_anti")
-
-
 def repeat_counters(sightings: DataFrame, passes: DataFrame) -> DataFrame:
     """One row: ``hits`` and ``misses`` of the repeat cache.
 

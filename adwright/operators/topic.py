@@ -91,11 +91,16 @@ def to_keyed_documents(records: DataFrame) -> DataFrame:
                     "_f.topic", "_f.timestamp", "_f.ad"))
 
 
-def topic_rejects(records: DataFrame) -> DataFrame:
-    """Undecodable records with the reason: ``topic, partition, offset, reason``."""
+def topic_rejects(records: DataFrame, keyed: bool = False) -> DataFrame:
+    """Records kept out of the store, with the reason: ``topic, partition, offset, reason``.
+
+    Those are the undecodable ones and, where the key gives the ``_id``
+    (``keyed``), those whose key is null, negative or not 4 bytes long.
+    """
     decoded = decode_records(records.select("key", "value", "topic", "partition", "offset"))
-    return (decoded.where(F.col("error").isNotNull())
-            .select("topic", "partition", "offset", F.col("error").alias("reason")))
+    bad_key = F.when(keyed_id(F.col("key_int")).isNull() & F.lit(keyed), "invalid key")
+    return (decoded.select("topic", "partition", "offset", F.coalesce("error", bad_key).alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def audit_keyed_ingest(records: DataFrame) -> DataFrame:

@@ -77,9 +77,3 @@ def produce_records(polls: DataFrame, details: DataFrame,
     ids = searches.explode_search_ids(polls).select("ad_id", F.col("polled_at").alias("observed_at"))
     passes = suppression.suppress_repeats(ids, ttl_seconds)
     return encode_passes(passes, ads.latest_accepted(details))
-
-
-def producer_ingest_job(spark: SparkSession, base: str) -> DataFrame:
-    """Topic records the producer emits for the landed polls and details."""
-    return produce_records(read_table(spark, base, "search_polls"),
-                           read_table(spark, base, "detail_responses"))

@@ -9,8 +9,8 @@ resumes from its checkpoint and adds nothing for input already processed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from adwright.operators import topic
 from adwright.plans.archive import FEED_FILTER
 from adwright.session import workspace
 from adwright.sources.tables import read_table, table_path
@@ -20,7 +20,8 @@ from adwright.streaming import feed, ingest, scrape
 def read_topic_job(spark: SparkSession, base: str) -> DataFrame:
     """The ad topic from its earliest offset, raw and complete."""
     root = workspace(spark, "read-topic")
-    ingest.read_topic(spark, table_path(base, "topic_records"), f"{root}/records", f"{root}/checkpoint")
+    ingest.read_topic(ingest.landed_topic(spark, table_path(base, "topic_records")), f"{root}/records",
+                      f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/records")
 
 
@@ -52,13 +53,12 @@ def suppress_stream_job(spark: SparkSession, base: str) -> DataFrame:
     root = workspace(spark, "suppress")
     ingest.suppress_stream(spark, table_path(base, "ad_sightings"), f"{root}/state",
                            f"{root}/checkpoint")
-    ingest.flush_suppression(spark, f"{root}/state")
     return ingest.suppressed_passes(spark, f"{root}/state")
 
 
 def _consume(spark: SparkSession, base: str, keyed: bool) -> DataFrame:
     root = workspace(spark, "consumer")
-    ingest.consume_topic(spark, table_path(base, "topic_records"), f"{root}/store",
+    ingest.consume_topic(ingest.landed_topic(spark, table_path(base, "topic_records")), f"{root}/store",
                          f"{root}/checkpoint", keyed=keyed)
     return ingest.stored_documents(spark, f"{root}/store")
 
@@ -84,19 +84,16 @@ def scrape_cycle_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_topic_job(spark: SparkSession, base: str) -> DataFrame:
-    """Producer records published to an offline topic, read back."""
-    from adwright.plans.sightings import producer_ingest_job
-    root = workspace(spark, "topic")
-    ingest.write_topic(producer_ingest_job(spark, base), folder=f"{root}/ads")
-    return ingest.read_batches(spark, f"{root}/ads", ingest.TOPIC_SCHEMA)
+    """The stored ads published again as framed topic records, read back from the Parquet sink."""
+    path = workspace(spark, "topic")
+    ingest.write_topic(topic.encode_topic_records(read_table(spark, base, "ad_documents")), path=path)
+    return spark.read.parquet(path)
 
 
-def producer_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    """Framed ad records the streaming producer publishes for the landed
-    polls and captured details, read back from the topic."""
+def producer_ingest_job(spark: SparkSession, base: str) -> DataFrame:
+    """Framed ad records that the producer publishes for the landed polls and captured details."""
     root = workspace(spark, "producer")
     details = read_table(spark, base, "detail_responses")
     ingest.producer_stream(spark, table_path(base, "search_polls"), details, root)
     ingest.finish_producer(spark, details, root)
-    return ingest.read_batches(spark, f"{root}/topic", ingest.TOPIC_SCHEMA).select(
-        "key", "value", F.col("timestamp").alias("passed_at"))
+    return ingest.published_records(spark, root)

@@ -18,9 +18,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from adwright.session import list_dirs, path_exists
-
-
 MAX_FILE_AGE = "36500d"
 
 
@@ -85,29 +82,27 @@ def write_batch(df: DataFrame, table: str, batch_id: int | str, fmt: str = "parq
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
+                 before: float | None = None) -> DataFrame:
     """All complete batches of a batch table (optionally only those with a
     smaller id), without the ``batch`` column."""
-    done = [name for name in list_dirs(spark, table)
-            if name.startswith("batch=") and path_exists(spark, f"{table}/{name}/_SUCCESS")]
-    if before is not None:
-        done = [name for name in done if _batch_number(name) < before]
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table}/{name}" for name in done])
+    done = complete_batches(spark, table, before)
+    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
 
 
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+def latest_version(spark: SparkSession, table: str, before: float | None = None) -> str | None:
     """Path of the newest complete ``batch=<id>`` folder, or None."""
-    done = [name for name in list_dirs(spark, table)
-            if name.startswith("batch=") and path_exists(spark, f"{table}/{name}/_SUCCESS")]
-    if before is not None:
-        done = [name for name in done if _batch_number(name) < before]
-    if not done:
-        return None
-    return f"{table}/{max(done, key=_batch_number)}"
-
-
-def _batch_number(name: str) -> int:
-    value = name.split("=", 1)[1]
-    return int(value) if value.lstrip("-").isdigit() else 1 << 62
+    return max(complete_batches(spark, table, before), key=batch_number, default=None)
+
+
+def complete_batches(spark: SparkSession, table: str, before: float | None = None) -> list[str]:
+    """Paths of the batch folders whose write was finished."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/batch=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [status.getPath().getParent().toString() for status in found]
+    return [path for path in folders if before is None or batch_number(path) < before]
+
+
+def batch_number(path: str) -> float:
+    """The place of a batch folder: its number, or for ``<number>-end`` just after that batch."""
+    number = path.rsplit("=", 1)[-1]
+    return int(number.removesuffix("-end")) + (0.5 if number.endswith("-end") else 0)

@@ -1,35 +1,34 @@
-"""Streaming ingest: topic read, id discovery, repeat suppression, consumer.
+"""Streaming ingest: topic read, id discovery, repeat suppression, consumer, producer.
 
 * ``read_topic`` copies raw topic records, from the earliest offset, into
   an exactly-once Parquet sink.
-* ``discover_ids`` turns landed search responses into sighted ids. Copies
-  of a landed response are dropped with watermarked deduplication on
-  ``(poll_id, position, polled_at)``, so the state holds only the
-  watermark's span.
-* ``suppress_stream`` runs the one-hour repeat suppression on a stream of
-  sightings that may arrive out of time order. Sightings are held back
-  until the watermark (latest time seen minus ``lateness``) passes them,
-  then decided in time order, continuing from each id's last pass; the
-  per-id last pass and the held-back sightings are tables versioned by
-  batch id. ``flush_suppression`` decides what is still held back once the
-  input has ended.
+* ``discover_ids`` turns landed search responses into sighted ids, each
+  response once however many copies of it arrive.
+* ``suppress_stream`` runs the one-hour repeat suppression on sightings that
+  arrive in any order. Each batch decides its ids again from the batch's first
+  sighting of them on, continuing from the pass before; these decisions
+  replace the earlier ones.
 * ``consume_topic`` decodes framed records and writes each decodable ad to
   the live and the archive table under the same ``_id``, one folder per
-  batch in each, with undecodable records quarantined with a reason.
+  batch in each, with rejected records quarantined with a reason.
+* ``producer_stream`` turns search polls into framed records on the topic.
+
+Topic records come as a streaming DataFrame: ``common.kafka_stream``, or
+``landed_topic`` over Parquet files with the same columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adwright.functions.json import full_json
 from adwright.operators import searches, suppression, topic
-from adwright.session import list_dirs, path_exists
-from adwright.streaming.common import (file_stream, latest_version, read_batches,
+from adwright.session import path_exists
+from adwright.streaming.common import (batch_number, file_stream, latest_version, read_batches,
                                        run_batches, run_to_parquet, write_batch)
 
 TOPIC_SCHEMA = T.StructType([
@@ -37,6 +36,10 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType())])
 
+RECORD_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+    T.StructField("passed_at", T.TimestampType())])
+
 POLL_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()), T.StructField("polled_at", T.TimestampType()),
     T.StructField("region_id", T.IntegerType()), T.StructField("page", T.IntegerType()),
@@ -51,10 +54,14 @@ SIGHTING_SCHEMA = T.StructType([
 
 # ---------------------------------------------------------------- topic
 
-def read_topic(spark: SparkSession, source: str, target: str, checkpoint: str,
-               files_per_trigger: int | None = None) -> None:
+def landed_topic(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Topic records landed as Parquet, as a stream with a Kafka source's columns."""
+    return file_stream(spark, source, TOPIC_SCHEMA, files_per_trigger)
+
+
+def read_topic(records: DataFrame, target: str, checkpoint: str) -> None:
     """Copy every raw record, byte for byte, from the earliest offset."""
-    run_to_parquet(file_stream(spark, source, TOPIC_SCHEMA, files_per_trigger), target, checkpoint)
+    run_to_parquet(records, target, checkpoint)
 
 
 # ---------------------------------------------------------------- discovery
@@ -81,99 +88,54 @@ def discover_ids_stream(spark: SparkSession, source: str, target: str, checkpoin
 
 # ---------------------------------------------------------------- suppression
 
-PASS_SCHEMA = T.StructType([T.StructField("ad_id", T.StringType()),
+SEEN_SCHEMA = T.StructType([T.StructField("ad_id", T.StringType()),
                             T.StructField("observed_at", T.TimestampType())])
-SEED_SCHEMA = T.StructType([T.StructField("ad_id", T.StringType()),
-                            T.StructField("last_pass", T.TimestampType())])
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_seen", T.TimestampType())])
-
+PASS_SCHEMA = T.StructType([*SEEN_SCHEMA.fields, T.StructField("decided_in", T.LongType())])
+DECISION_SCHEMA = T.StructType([T.StructField("ad_id", T.StringType()), T.StructField("since", T.TimestampType()),
+                                T.StructField("decided_in", T.LongType())])
 
-def _tables(state: str) -> dict[str, str]:
-    return {name: f"{state}/{name}" for name in ("passes", "pending", "last_pass", "progress")}
 
+def take_in_sightings(spark: SparkSession, state: str, sightings: DataFrame, batch_id: int) -> None:
+    """Add a batch of sightings to ``state`` and decide its ids again.
 
-def _decide(spark: SparkSession, state: str, batch_id: int | str, pending: DataFrame,
-            seeds_path: str | None, cutoff, hot_threshold: int) -> None:
-    tables = _tables(state)
-    seeds = (spark.read.parquet(seeds_path) if seeds_path
-             else spark.createDataFrame([], SEED_SCHEMA))
-    due = pending if cutoff is None else pending.where(F.col("observed_at") <= F.lit(cutoff))
-    held = (spark.createDataFrame([], PASS_SCHEMA) if cutoff is None
-            else pending.where(F.col("observed_at") > F.lit(cutoff)))
-    passes = suppression.suppress_repeats(due, seeds=seeds, hot_threshold=hot_threshold)
-    write_batch(passes, tables["passes"], batch_id)
-    new_passes = spark.read.parquet(f"{tables['passes']}/batch={batch_id}")
-    merged = (seeds.unionByName(new_passes.select("ad_id", F.col("observed_at").alias("last_pass")))
-              .groupBy("ad_id").agg(F.max("last_pass").alias("last_pass")))
-    write_batch(merged, tables["last_pass"], batch_id)
-    write_batch(held.select("ad_id", "observed_at"), tables["pending"], batch_id)
-
+    An id's decisions stand up to the batch's first sighting of it. From there
+    on they are made anew, over all sightings so far and the last pass before.
+    Only files with sightings since the batch's earliest one (less an hour) are
+    read, so batches that arrive on time touch recent files alone.
+    """
+    write_batch(sightings.select("ad_id", "observed_at").dropna().distinct(), f"{state}/seen", batch_id)
+    arrived = spark.read.schema(SEEN_SCHEMA).parquet(f"{state}/seen/batch={batch_id}")
+    write_batch(arrived.groupBy("ad_id").agg(F.min("observed_at").alias("since"))
+                .withColumn("decided_in", F.lit(batch_id).cast("long")), f"{state}/decisions", batch_id)
+    touched = spark.read.schema(DECISION_SCHEMA).parquet(f"{state}/decisions/batch={batch_id}").drop("decided_in")
+    earliest = touched.agg(F.unix_micros(F.min("since"))).first()[0] or 0
+    hour = F.expr(f"INTERVAL {suppression.TTL_SECONDS} SECONDS")
+    later = (read_batches(spark, f"{state}/seen", SEEN_SCHEMA, before=batch_id + 1)
+             .where(F.col("observed_at") >= F.timestamp_micros(F.lit(earliest)))
+             .join(touched, "ad_id").where("observed_at >= since"))
+    last = (suppressed_passes(spark, state, before=batch_id)
+            .where(F.col("observed_at") >= F.timestamp_micros(F.lit(earliest)) - hour)
+            .join(touched, "ad_id").where((F.col("observed_at") < F.col("since"))
+                                          & (F.col("observed_at") >= F.col("since") - hour)))
+    passes = suppression.suppress_repeats(later.unionByName(last)).join(touched, "ad_id").where("observed_at >= since")
+    write_batch(passes.select("ad_id", "observed_at", F.lit(batch_id).cast("long").alias("decided_in")),
+                f"{state}/passes", batch_id)
 
-def _suppression_handler(spark: SparkSession, state: str, lateness: dt.timedelta,
-                         hot_threshold: int, to_sightings, after_decide=None):
-    tables = _tables(state)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(to_sightings(batch).select("ad_id", "observed_at").where(
-            F.col("ad_id").isNotNull() & F.col("observed_at").isNotNull()),
-            f"{state}/arrivals", batch_id)
-        arrivals = spark.read.parquet(f"{state}/arrivals/batch={batch_id}")
-        newest = arrivals.agg(F.max("observed_at")).first()[0]
-        pending_path = latest_version(spark, tables["pending"], before=batch_id)
-        if pending_path:
-            arrivals = arrivals.unionByName(spark.read.parquet(pending_path))
-        pending = arrivals.distinct()
-        progress_path = latest_version(spark, tables["progress"], before=batch_id)
-        seen = [newest]
-        if progress_path:
-            seen.append(spark.read.parquet(progress_path).first()[0])
-        seen = [s for s in seen if s is not None]
-        max_seen = max(seen) if seen else None
-        cutoff = None if max_seen is None else max_seen - lateness
-        seeds_path = latest_version(spark, tables["last_pass"], before=batch_id)
-        if cutoff is None:
-            write_batch(spark.createDataFrame([], PASS_SCHEMA), tables["passes"], batch_id)
-        else:
-            _decide(spark, state, batch_id, pending, seeds_path, cutoff, hot_threshold)
-        if after_decide is not None:
-            after_decide(batch_id)
-        write_batch(spark.createDataFrame([(max_seen,)], PROGRESS_SCHEMA), tables["progress"], batch_id)
-
-    return handle
+def suppress_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
+                    files_per_trigger: int | None = None) -> None:
+    """Decide the sightings landed in ``source``; ``suppressed_passes`` reads the result."""
+    run_batches(file_stream(spark, source, SIGHTING_SCHEMA, files_per_trigger),
+                lambda batch, batch_id: take_in_sightings(spark, state, batch, batch_id), checkpoint)
 
 
-def suppress_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
-                    lateness: dt.timedelta = dt.timedelta(hours=4),
-                    files_per_trigger: int | None = None,
-                    hot_threshold: int = suppression.HOT_THRESHOLD) -> None:
-    """Decide sightings of ``source`` as they arrive; results in
-    ``state/passes``. Sightings later than ``lateness`` behind the newest
-    one seen are repeats of an already decided hour."""
-    stream = file_stream(spark, source, SIGHTING_SCHEMA, files_per_trigger)
-    run_batches(stream, _suppression_handler(spark, state, lateness, hot_threshold,
-                                             lambda batch: batch), checkpoint)
-
-
-def flush_suppression(spark: SparkSession, state: str,
-                      hot_threshold: int = suppression.HOT_THRESHOLD,
-                      after_decide=None) -> None:
-    """Decide every held-back sighting once the input has ended."""
-    tables = _tables(state)
-    pending_path = latest_version(spark, tables["pending"])
-    if pending_path is None:
-        return
-    flush_id = int(pending_path.rsplit("=", 1)[1]) + 1
-    pending = spark.read.parquet(pending_path)
-    seeds_path = latest_version(spark, tables["last_pass"])
-    _decide(spark, state, flush_id, pending, seeds_path, None, hot_threshold)
-    if after_decide is not None:
-        after_decide(flush_id)
-    max_seen = spark.read.parquet(latest_version(spark, tables["progress"])).first()[0]
-    write_batch(spark.createDataFrame([(max_seen,)], PROGRESS_SCHEMA), tables["progress"], flush_id)
-
-
-def suppressed_passes(spark: SparkSession, state: str) -> DataFrame:
-    return read_batches(spark, _tables(state)["passes"], PASS_SCHEMA)
+def suppressed_passes(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """The passes that stand: those that no later batch has decided again."""
+    passes = read_batches(spark, f"{state}/passes", PASS_SCHEMA, before).alias("p")
+    again = read_batches(spark, f"{state}/decisions", DECISION_SCHEMA, before).alias("d")
+    replaced = ((F.col("p.ad_id") == F.col("d.ad_id")) & (F.col("d.decided_in") > F.col("p.decided_in"))
+                & (F.col("d.since") <= F.col("p.observed_at")))
+    return passes.join(again, replaced, "left_anti").select("ad_id", "observed_at")
 
 
 # ---------------------------------------------------------------- consumer
@@ -184,17 +146,16 @@ DOCUMENT_ROW = T.StructType([
     T.StructField("timestamp", T.TimestampType()), T.StructField("ad_json", T.StringType())])
 
 
-def consume_topic(spark: SparkSession, source: str, store: str, checkpoint: str,
-                  keyed: bool = False, files_per_trigger: int | None = None) -> None:
-    """Store each decodable ad in ``store/live`` and ``store/archive``.
+def consume_topic(records: DataFrame, store: str, checkpoint: str, keyed: bool = False) -> None:
+    """Store each decodable ad of a stream of topic records in ``store/live`` and ``store/archive``.
 
     With ``keyed`` the ``_id`` is the record key (zero-padded to 24 digits);
     each batch keeps its first record of a key, and ``stored_documents`` takes
     the first of all batches. Otherwise the ``_id`` is a stable hash of the
-    record's position. Undecodable records go to
-    ``store/quarantine`` with a reason.
+    record's position. Undecodable records, and with ``keyed`` those without
+    a valid key, go to ``store/quarantine`` with a reason.
     """
-    stream = file_stream(spark, source, TOPIC_SCHEMA, files_per_trigger)
+    spark = records.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = topic.to_keyed_documents(batch) if keyed else topic.to_documents(batch)
@@ -202,9 +163,9 @@ def consume_topic(spark: SparkSession, source: str, store: str, checkpoint: str,
         write_batch(rows, f"{store}/archive", batch_id)
         written = spark.read.parquet(f"{store}/archive/batch={batch_id}")
         write_batch(written, f"{store}/live", batch_id)
-        write_batch(topic.topic_rejects(batch), f"{store}/quarantine", batch_id)
+        write_batch(topic.topic_rejects(batch, keyed), f"{store}/quarantine", batch_id)
 
-    run_batches(stream, handle, checkpoint)
+    run_batches(records, handle, checkpoint)
 
 
 def stored_documents(spark: SparkSession, store: str, table: str = "archive") -> DataFrame:
@@ -216,47 +177,20 @@ def stored_documents(spark: SparkSession, store: str, table: str = "archive") ->
     return rows.groupBy("_id").agg(first.alias("_f")).select("_id", "_f.*")
 
 
-# ---------------------------------------------------------------- producer sink
-
-def write_topic(records: DataFrame, topic_name: str = "ads", kafka_servers: str | None = None,
-                folder: str | None = None, partitions: int = 8,
-                batch_id: int | None = None) -> None:
-    """Publish keyed, framed records (``key``, ``value``) to the ad topic.
+# ---------------------------------------------------------------- producer
 
-    With ``kafka_servers`` the records go to Kafka, which assigns
-    partitions and offsets. Otherwise they are appended as Parquet under
-    ``folder`` with the columns a Kafka source gives: the partition is the
-    key's hash modulo ``partitions`` and offsets continue each partition's
-    last one, numbered per partition (one window per topic partition, as a
-    broker would), in ``passed_at`` order when the records carry it; the
-    record timestamp is ``passed_at`` then, else the write time.
-    """
-    if kafka_servers:
-        (records.select("key", "value").write.format("kafka")
-         .option("kafka.bootstrap.servers", kafka_servers).option("topic", topic_name).save())
-        return
-    if folder is None:
-        raise ValueError("give kafka_servers or a folder for the topic")
-    spark = records.sparkSession
-    previous = read_batches(spark, folder, TOPIC_SCHEMA, before=batch_id)
-    ends = previous.groupBy("partition").agg((F.max("offset") + 1).alias("_start"))
-    if batch_id is None:
-        done = [n for n in list_dirs(spark, folder) if n.startswith("batch=")]
-        batch_id = 1 + max([int(n.split("=", 1)[1]) for n in done], default=-1)
-    order = [F.col("passed_at")] if "passed_at" in records.columns else []
-    placed = records.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)).cast("int"))
-    w = Window.partitionBy("partition").orderBy(*order, F.col("key"), F.col("value"))
-    numbered = (placed.withColumn("_n", F.row_number().over(w).cast("long"))
-                .join(F.broadcast(ends), "partition", "left")
-                .withColumn("offset", F.coalesce("_start", F.lit(0)) + F.col("_n") - 1))
-    stamp = F.col("passed_at") if "passed_at" in records.columns else F.current_timestamp()
-    out = numbered.select("key", "value", F.lit(topic_name).alias("topic"), "partition", "offset",
-                          stamp.alias("timestamp"))
-    write_batch(out, folder, batch_id)
+def write_topic(records: DataFrame, servers: str | None = None, topic_name: str = "ads",
+                path: str | None = None) -> None:
+    """Publish keyed, framed records (``key``, ``value``) to a Kafka topic, or append them as Parquet to ``path``."""
+    framed = records.select("key", "value")
+    if servers:
+        framed.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic_name).save()
+    elif path:
+        framed.write.mode("append").parquet(path)
+    else:
+        raise ValueError("give Kafka servers or a path for the records")
 
 
-# ---------------------------------------------------------------- producer
-
 def _staged_details(spark: SparkSession, details: DataFrame, root: str) -> DataFrame:
     """Decode the captured details once per producer: the quarantine of
     rejects (with reasons) and the latest accepted detail per requested id
@@ -280,52 +214,65 @@ def _staged_details(spark: SparkSession, details: DataFrame, root: str) -> DataF
     return spark.read.parquet(found_path)
 
 
-def _publisher(spark: SparkSession, found: DataFrame, root: str):
+def _publish(spark: SparkSession, root: str, details: DataFrame, passes: DataFrame, batch: int | str,
+             servers: str | None) -> None:
+    """Publish the records of those passes that no earlier batch has published."""
     from adwright.plans.sightings import encode_passes
 
-    def publish(batch_id) -> None:
-        passes = spark.read.parquet(f"{root}/state/passes/batch={batch_id}")
-        write_topic(encode_passes(passes, found), folder=f"{root}/topic", batch_id=int(batch_id))
-    return publish
+    earlier = read_batches(spark, f"{root}/published", SEEN_SCHEMA, before=batch_number(str(batch)))
+    write_batch(passes.join(earlier, ["ad_id", "observed_at"], "left_anti"), f"{root}/published", batch)
+    records = encode_passes(spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/published/batch={batch}"), details)
+    write_batch(records, f"{root}/topic", batch)
+    if servers:
+        write_topic(spark.read.parquet(f"{root}/topic/batch={batch}"), servers)
 
 
 def producer_stream(spark: SparkSession, polls_source: str, details: DataFrame, root: str,
-                    lateness: dt.timedelta = dt.timedelta(hours=4),
-                    files_per_trigger: int | None = None, trigger_seconds: int | None = None,
-                    hot_threshold: int = suppression.HOT_THRESHOLD):
+                    lateness: dt.timedelta = dt.timedelta(hours=4), files_per_trigger: int | None = None,
+                    trigger_seconds: int | None = None, servers: str | None = None):
     """The producer: landed search polls in, framed ad records out.
 
-    Each micro-batch parses the polls, adds their ids to the sightings,
-    decides the due ones with the one-hour suppression (continuing from each
-    id's last pass), attaches the latest accepted captured detail of each
-    passed id and publishes the framed records to ``root/topic``.
+    Each micro-batch adds its polls' ids to the sightings, decides them with
+    the one-hour suppression, attaches the latest accepted captured detail to
+    each passed id and publishes the framed records, as Parquet in
+    ``root/topic`` and, with ``servers``, to Kafka. A published record cannot be
+    taken back, so passes wait until sightings ``lateness`` newer have
+    arrived; one that turns up later still is published when it passes.
     Captured details are decoded once: undecodable ones are quarantined,
     with reasons, in ``root/quarantine``. With ``trigger_seconds`` the query
     keeps polling and the returned handle's ``stop()`` stops it; otherwise
     it processes what is available and returns None. A restart resumes from
-    ``root/checkpoint``; batch-numbered outputs make retried batches
-    rewrite, not repeat, their records.
+    ``root/checkpoint``; a retried batch rewrites its Parquet records, while
+    Kafka may get them twice.
     """
     found = _staged_details(spark, details, root)
+    wait = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
 
-    def sightings_of(batch: DataFrame) -> DataFrame:
-        ids = searches.explode_search_ids(batch)
-        return ids.select("ad_id", F.col("polled_at").alias("observed_at"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ids = searches.explode_search_ids(batch).select("ad_id", F.col("polled_at").alias("observed_at"))
+        take_in_sightings(spark, f"{root}/state", ids, batch_id)
+        arrived = spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/state/seen/batch={batch_id}")
+        newest = arrived.agg(F.unix_micros(F.max("observed_at"))).first()[0] or 0
+        settled = suppressed_passes(spark, f"{root}/state").where(
+            F.col("observed_at") <= F.timestamp_micros(F.lit(newest)) - wait)
+        _publish(spark, root, found, settled, batch_id, servers)
 
-    handler = _suppression_handler(spark, f"{root}/state", lateness, hot_threshold, sightings_of,
-                                   _publisher(spark, found, root))
     stream = file_stream(spark, polls_source, POLL_SCHEMA, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation",
-                                                             f"{root}/checkpoint")
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     if trigger_seconds:
         return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
     writer.trigger(availableNow=True).start().awaitTermination()
     return None
 
 
-def finish_producer(spark: SparkSession, details: DataFrame, root: str,
-                    hot_threshold: int = suppression.HOT_THRESHOLD) -> None:
-    """Publish the records of the sightings still held back at the end."""
-    found = _staged_details(spark, details, root)
-    flush_suppression(spark, f"{root}/state", hot_threshold,
-                      after_decide=_publisher(spark, found, root))
+def finish_producer(spark: SparkSession, details: DataFrame, root: str, servers: str | None = None) -> None:
+    """Publish the passes that still wait, once the input has ended and the producer has stopped."""
+    latest = latest_version(spark, f"{root}/topic")
+    if latest and not latest.endswith("-end"):
+        _publish(spark, root, _staged_details(spark, details, root), suppressed_passes(spark, f"{root}/state"),
+                 f"{latest.rsplit('=', 1)[1]}-end", servers)
+
+
+def published_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records that a producer has published: ``key``, ``value``, ``passed_at``."""
+    return read_batches(spark, f"{root}/topic", RECORD_SCHEMA)

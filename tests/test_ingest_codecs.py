@@ -124,6 +124,27 @@ def test_avro_spec_vectors():
         ["00", "01", "02", "03", "04", "7f", "8001"]
 
 
+def framed_ad(doc):
+    """The topic value of an ad: frame, schema id 7 and its leaves in Avro binary."""
+    body = b""
+    for path, dtype, required in AD_LEAVES:
+        value = doc
+        for part in path.split("."):
+            value = value[part]
+        if value is None:
+            piece = None
+        elif repr(dtype) == "BooleanType()":
+            piece = b"\x01" if value else b"\x00"
+        elif repr(dtype) == "IntegerType()":
+            piece = avro_int(value)
+        else:
+            piece = avro_string(value)
+        if not required:
+            piece = b"\x00" if value is None else b"\x02" + piece
+        body += piece
+    return b"\x00\x00\x00\x00\x07" + body
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_encode_matches_plain_encoder_and_round_trips(spark, data_dir, folder):
     base = f"{data_dir}/{folder}"
@@ -132,24 +153,8 @@ def test_encode_matches_plain_encoder_and_round_trips(spark, data_dir, folder):
     assert len(encoded) == len(docs)
     for row in encoded:
         doc = docs[row["seq"]]
-        body = b""
-        for path, dtype, required in AD_LEAVES:
-            value = doc
-            for part in path.split("."):
-                value = value[part]
-            if value is None:
-                piece = None
-            elif repr(dtype) == "BooleanType()":
-                piece = b"\x01" if value else b"\x00"
-            elif repr(dtype) == "IntegerType()":
-                piece = avro_int(value)
-            else:
-                piece = avro_string(value)
-            if not required:
-                piece = b"\x00" if value is None else b"\x02" + piece
-            body += piece
         value = bytes.fromhex(row["value"])
-        assert value == b"\x00\x00\x00\x00\x07" + body
+        assert value == framed_ad(doc)
         key = doc["autoData"]["autoId"]
         assert bytes.fromhex(row["key"]) == key.to_bytes(4, "big", signed=True)
         leaves, error = decode_framed(value)

@@ -1,6 +1,7 @@
 """Window, preview, size estimate, lookup, reject counts and producer output
 against plain-Python computations over the same rows."""
 
+import datetime as dt
 import json
 import math
 import re
@@ -9,10 +10,10 @@ import duckdb
 import pytest
 
 from adwright.functions.avro import decode_framed
-from adwright.plans import archive, ingest, sightings
+from adwright.plans import archive, ingest, sightings, streams
 from adwright.schemas import AD_FIELDS
-from tests.compare import normalize, spark_rows
-from tests.test_ingest_codecs import expected_decode
+from tests.compare import first_difference, normalize, same_rows, spark_rows
+from tests.test_ingest_codecs import expected_decode, framed_ad
 
 TABLE_ORDER = ["_id", "seq", "ingested_at"] + AD_FIELDS
 
@@ -79,11 +80,9 @@ def test_preview_and_estimate(spark, data_dir, folder):
     assert abs(est.est_mb - true_size / 1048576) <= 0.02 * true_size / 1048576 + 1e-12
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_lookup_details(spark, data_dir, folder):
-    base = f"{data_dir}/{folder}"
+def latest_details(base):
+    """Per requested id, the latest payload that decodes: its order, fetch id and ad."""
     con = duckdb.connect()
-    ids = {r[0] for r in con.execute(f"SELECT DISTINCT ad_id FROM read_parquet('{base}/ad_sightings.parquet')").fetchall()}
     best = {}
     for fetch_id, req, fetched_at, status, body in con.execute(
             f"SELECT fetch_id, requested_id, fetched_at, http_status, body FROM read_parquet('{base}/detail_responses.parquet')").fetchall():
@@ -93,6 +92,14 @@ def test_lookup_details(spark, data_dir, folder):
         key = (normalize(fetched_at), fetch_id)
         if req not in best or key > best[req][0]:
             best[req] = (key, fetch_id, ad)
+    return best
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lookup_details(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    best = latest_details(base)
+    ids = {r[0] for r in duckdb.sql(f"SELECT DISTINCT ad_id FROM read_parquet('{base}/ad_sightings.parquet')").fetchall()}
     got = {r["ad_id"]: r for r in spark_rows(ingest.lookup_details_job(spark, base))}
     assert set(got) == ids
     for ad_id, row in got.items():
@@ -128,16 +135,30 @@ def test_reject_counts(spark, data_dir, folder):
     assert got == want
 
 
-def test_producer_and_details_to_fetch(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_producer_publishes_passed_ads(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    polls = duckdb.sql(f"SELECT polled_at, body FROM read_parquet('{base}/search_polls.parquet') WHERE http_status = 200")
+    seen = set()
+    for polled_at, body in polls.fetchall():
+        try:
+            ids = json.loads(body)["result"]["search_result"]["ids"]
+        except (TypeError, ValueError, KeyError):
+            continue
+        seen |= {(ad_id, normalize(polled_at)) for ad_id in ids if isinstance(ad_id, str)}
+    want, last, best = [], {}, latest_details(base)
+    for ad_id, at in sorted(seen):
+        if ad_id not in last or at - last[ad_id] > dt.timedelta(hours=1):
+            last[ad_id] = at
+            if ad_id in best and re.fullmatch("-?[0-9]+", ad_id) and -2**31 <= int(ad_id) < 2**31:
+                want.append({"key": int(ad_id).to_bytes(4, "big", signed=True).hex(),
+                             "value": framed_ad(best[ad_id][2]).hex(), "passed_at": at})
+    got = spark_rows(streams.producer_ingest_job(spark, base))
+    assert want and same_rows(got, want), first_difference(got, want)
+
+
+def test_details_to_fetch(spark, data_dir):
     base = f"{data_dir}/sf0.01"
-    produced = spark_rows(sightings.producer_ingest_job(spark, base))
-    assert produced
-    for row in produced:
-        value = bytes.fromhex(row["value"])
-        leaves, error = decode_framed(value)
-        assert error is None and len(bytes.fromhex(row["key"])) == 4
-    keys = [(r["key"], r["passed_at"]) for r in produced]
-    assert len(keys) == len(set(keys))
     to_fetch = spark_rows(sightings.details_to_fetch_job(spark, base))
     passes = spark_rows(sightings.backfill_job(spark, base))
     accepted = {r["requested_id"] for r in spark_rows(ingest.decode_ads_job(spark, base))}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adwright.operators import listings, ordering, searches, suppression, topic
-from adwright.plans import archive
+from adwright.plans import archive, sightings
 from adwright.session import workspace
 from adwright.streaming import feed, ingest, scrape
 from tests.compare import same_rows, spark_rows, first_difference
@@ -78,16 +78,13 @@ def test_discover_ids_equals_batch(spark, base):
     assert same_rows(got, want), first_difference(got, want)
 
 
-@pytest.mark.parametrize("threshold", [suppression.HOT_THRESHOLD, 100])
-def test_stream_suppression_equals_backfill(spark, base, threshold):
+def test_stream_suppression_equals_backfill(spark, base):
     root, land, chunks, publish = landed(spark, base, "ad_sightings", 4)
-    publish(chunks[:2])
-    ingest.suppress_stream(spark, land, f"{root}/state", f"{root}/ckpt", files_per_trigger=1,
-                           hot_threshold=threshold)
-    publish(chunks[2:])
-    ingest.suppress_stream(spark, land, f"{root}/state", f"{root}/ckpt", files_per_trigger=1,
-                           hot_threshold=threshold)
-    ingest.flush_suppression(spark, f"{root}/state", hot_threshold=threshold)
+    # The newest sightings land first; the job restarts before the last file.
+    publish(chunks[:0:-1])
+    ingest.suppress_stream(spark, land, f"{root}/state", f"{root}/ckpt", files_per_trigger=1)
+    publish(chunks[:1])
+    ingest.suppress_stream(spark, land, f"{root}/state", f"{root}/ckpt", files_per_trigger=1)
     got = spark_rows(ingest.suppressed_passes(spark, f"{root}/state"))
     want = spark_rows(suppression.suppress_repeats(spark.read.parquet(f"{base}/ad_sightings.parquet")))
     assert same_rows(got, want), first_difference(got, want)
@@ -96,9 +93,9 @@ def test_stream_suppression_equals_backfill(spark, base, threshold):
 def test_read_topic_copies_every_record(spark, base):
     root, land, chunks, publish = landed(spark, base, "topic_records", 3)
     publish(chunks[:2])
-    ingest.read_topic(spark, land, f"{root}/out", f"{root}/ckpt", files_per_trigger=1)
+    ingest.read_topic(ingest.landed_topic(spark, land, 1), f"{root}/out", f"{root}/ckpt")
     publish(chunks[2:])
-    ingest.read_topic(spark, land, f"{root}/out", f"{root}/ckpt", files_per_trigger=1)
+    ingest.read_topic(ingest.landed_topic(spark, land, 1), f"{root}/out", f"{root}/ckpt")
     got = spark_rows(spark.read.parquet(f"{root}/out"))
     want = spark_rows(spark.read.parquet(f"{base}/topic_records.parquet"))
     assert same_rows(got, want), first_difference(got, want)
@@ -109,9 +106,9 @@ def test_consumer_stores_live_and_archive(spark, base, keyed):
     root, land, chunks, publish = landed(spark, base, "topic_records", 3)
     # The newest records land first.
     publish(chunks[:0:-1])
-    ingest.consume_topic(spark, land, f"{root}/store", f"{root}/ckpt", keyed=keyed, files_per_trigger=1)
+    ingest.consume_topic(ingest.landed_topic(spark, land, 1), f"{root}/store", f"{root}/ckpt", keyed=keyed)
     publish(chunks[:1])
-    ingest.consume_topic(spark, land, f"{root}/store", f"{root}/ckpt", keyed=keyed, files_per_trigger=1)
+    ingest.consume_topic(ingest.landed_topic(spark, land, 1), f"{root}/store", f"{root}/ckpt", keyed=keyed)
     archive_rows = spark_rows(ingest.stored_documents(spark, f"{root}/store"))
     live_rows = spark_rows(ingest.stored_documents(spark, f"{root}/store", "live"))
     assert same_rows(archive_rows, live_rows)
@@ -120,6 +117,10 @@ def test_consumer_stores_live_and_archive(spark, base, keyed):
     want = spark_rows(batch.select("_id", "topic", "partition", "offset", "timestamp",
                                    F.to_json("ad", {"ignoreNullFields": "false"}).alias("ad_json")))
     assert same_rows(archive_rows, want), first_difference(archive_rows, want)
+    reasons = spark.read.parquet(f"{root}/store/quarantine")
+    outcomes = topic.audit_keyed_ingest(records)
+    assert reasons.where("reason = 'invalid key'").count() == (outcomes.where("outcome = 'bad_key'").count() if keyed else 0)
+    assert reasons.where("reason <> 'invalid key'").count() == outcomes.where("outcome = 'bad_value'").count() > 0
 
 
 def test_scrape_cycle_equals_batch_insert(spark, base):
@@ -143,40 +144,37 @@ def test_scrape_cycle_equals_batch_insert(spark, base):
     assert sum(v[1] for v in counters.values()) == len(want) - stored.count()
 
 
-def test_write_topic_numbers_offsets_per_partition(spark, base):
-    from adwright.plans.sightings import producer_ingest_job
-    root = workspace(spark, "topic-test")
-    records = producer_ingest_job(spark, base)
-    ingest.write_topic(records, folder=f"{root}/ads", partitions=3)
-    ingest.write_topic(records, folder=f"{root}/ads", partitions=3)
-    rows = spark_rows(ingest.read_batches(spark, f"{root}/ads", ingest.TOPIC_SCHEMA))
-    n = records.count()
-    assert len(rows) == 2 * n
-    by_part = {}
-    for r in rows:
-        by_part.setdefault(r["partition"], []).append(r["offset"])
-    for offsets in by_part.values():
-        assert sorted(offsets) == list(range(len(offsets)))
-    # Published records decode back through the consumer path.
-    decoded = topic.decode_topic_records(ingest.read_batches(spark, f"{root}/ads", ingest.TOPIC_SCHEMA))
-    assert decoded.count() == 2 * n
+def batch_records(spark, base):
+    """What the producer must publish, computed in one batch."""
+    return sightings.produce_records(spark.read.parquet(f"{base}/search_polls.parquet"),
+                                     spark.read.parquet(f"{base}/detail_responses.parquet"))
+
+
+def test_write_topic_appends_records(spark, base):
+    path = workspace(spark, "topic-test")
+    records = topic.encode_topic_records(spark.read.parquet(f"{base}/ad_documents.parquet")).select("key", "value")
+    ingest.write_topic(records, path=path)
+    ingest.write_topic(records, path=path)
+    want = spark_rows(records) * 2
+    got = spark_rows(spark.read.parquet(path))
+    assert same_rows(got, want), first_difference(got, want)
+    with pytest.raises(ValueError):
+        ingest.write_topic(records)
 
 
 def test_producer_stream_equals_batch_records(spark, base):
-    from adwright.plans.sightings import producer_ingest_job
     root, land, chunks, publish = landed(spark, base, "search_polls", 3)
     details = spark.read.parquet(f"{base}/detail_responses.parquet")
     publish(chunks[:1])
     ingest.producer_stream(spark, land, details, f"{root}/producer", files_per_trigger=1)
     publish(chunks[1:])
     ingest.producer_stream(spark, land, details, f"{root}/producer", files_per_trigger=1)
-    ingest.finish_producer(spark, details, f"{root}/producer")
-    topic_rows = ingest.read_batches(spark, f"{root}/producer/topic", ingest.TOPIC_SCHEMA)
-    got = spark_rows(topic_rows.select("key", "value", F.col("timestamp").alias("passed_at")))
-    want = spark_rows(producer_ingest_job(spark, base))
+    for _ in range(2):
+        ingest.finish_producer(spark, details, f"{root}/producer")
+    got = spark_rows(ingest.published_records(spark, f"{root}/producer"))
+    want = spark_rows(batch_records(spark, base))
     assert same_rows(got, want), first_difference(got, want)
-    quarantined = spark.read.parquet(f"{root}/producer/quarantine").count()
-    assert quarantined > 0
+    assert spark.read.parquet(f"{root}/producer/quarantine").count() > 0
 
 
 def test_producer_starts_and_stops_on_command(spark, base):
@@ -190,7 +188,6 @@ def test_producer_starts_and_stops_on_command(spark, base):
     finally:
         query.stop()
     assert not query.isActive
-    published = ingest.read_batches(spark, f"{root}/producer/topic", ingest.TOPIC_SCHEMA).count()
-    # Stopped before the end-of-input flush, so at most the full batch result.
-    from adwright.plans.sightings import producer_ingest_job
-    assert 0 < published <= producer_ingest_job(spark, base).count()
+    # Stopped before the waiting passes were published, so at most the full result.
+    published = ingest.published_records(spark, f"{root}/producer").count()
+    assert 0 < published <= batch_records(spark, base).count()

@@ -1,6 +1,7 @@
-"""Repeat suppression: both execution paths against the recursive SQL."""
+"""Repeat suppression against the recursive SQL and a plain walk in time order."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -10,11 +11,10 @@ from tests.compare import duck_rows, first_difference, same_rows, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("threshold", [suppression.HOT_THRESHOLD, 50])
-def test_paths_match_recursive_sql(spark, data_dir, folder, threshold):
+def test_matches_recursive_sql(spark, data_dir, folder):
     base = f"{data_dir}/{folder}"
     df = spark.read.parquet(f"{base}/ad_sightings.parquet")
-    got = spark_rows(suppression.suppress_repeats(df, hot_threshold=threshold))
+    got = spark_rows(suppression.suppress_repeats(df))
     want = duck_rows(base, ["ad_sightings"], sightings.SUPPRESS_SQL)
     assert same_rows(got, want), first_difference(got, want)
 
@@ -27,29 +27,34 @@ def test_small_cases(spark):
             ("a", base + dt.timedelta(hours=1)), ("a", base + dt.timedelta(hours=1, microseconds=1)),
             ("a", base + dt.timedelta(hours=1, minutes=50)),
             ("a", base + dt.timedelta(hours=2, minutes=1)),
-            (" a", base), ("b", base + dt.timedelta(days=3))]
+            (" a", base), ("b", base + dt.timedelta(days=3)), (None, base), ("c", None)]
     df = spark.createDataFrame(rows, "ad_id string, observed_at timestamp")
     want = {("a", base), ("a", base + dt.timedelta(hours=1, microseconds=1)),
             ("a", base + dt.timedelta(hours=2, minutes=1, microseconds=0)),
             (" a", base), ("b", base + dt.timedelta(days=3))}
-    for threshold in (1, 1000):
-        got = {(r.ad_id, r.observed_at) for r in
-               suppression.suppress_repeats(df, hot_threshold=threshold).collect()}
-        assert got == want
-    counters = suppression.repeat_counters(df, suppression.suppress_repeats(df)).first()
+    passes = suppression.suppress_repeats(df)
+    got = [(r.ad_id, r.observed_at) for r in passes.collect()]
+    assert len(got) == len(want) and set(got) == want
+    counters = suppression.repeat_counters(df, passes).first()
     assert (counters.hits, counters.misses) == (len(rows) - len(want), len(want))
-
-
-def test_seeds_continue_a_chain(spark):
-    # Made-up history split in two runs; the second starts from the seeds.
-    base = dt.datetime(2026, 10, 1)
-    times = [base + dt.timedelta(minutes=m) for m in (0, 20, 61, 70, 125, 200, 230, 290)]
-    df = spark.createDataFrame([("x", t) for t in times], "ad_id string, observed_at timestamp")
-    whole = {r.observed_at for r in suppression.suppress_repeats(df).collect()}
-    cut = base + dt.timedelta(minutes=100)
-    first = suppression.suppress_repeats(df.where(df.observed_at < cut))
-    seeds = first.groupBy("ad_id").agg({"observed_at": "max"}).withColumnRenamed("max(observed_at)", "last_pass")
-    for threshold in (1, 1000):
-        second = suppression.suppress_repeats(df.where(df.observed_at >= cut), seeds=seeds,
-                                              hot_threshold=threshold)
-        assert {r.observed_at for r in first.collect()} | {r.observed_at for r in second.collect()} == whole
+    assert suppression.suppress_repeats(df.limit(0)).count() == 0
+
+
+def test_long_and_broken_chains_match_a_plain_walk(spark):
+    # Made-up sightings on both sides of 1970: one id in view without a break, others with gaps near an hour.
+    rng = random.Random(5)
+    rows = []
+    for ad, gap in [("dense", 3), ("near", 61), ("sparse", 100)]:
+        at = -2_000_000
+        for _ in range(1500 if ad == "dense" else 300):
+            at += rng.choice([0, 1, gap * 60 - 1, gap * 60, gap * 60 + 1, rng.randrange(gap * 90)])
+            rows.append((ad, at))
+    want, last = [], {}
+    for ad, at in sorted(rows):
+        if ad not in last or at > last[ad] + 3600:
+            want.append((ad, at))
+            last[ad] = at
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "ad_id string, s long").selectExpr("ad_id", "timestamp_seconds(s) observed_at")
+    got = suppression.suppress_repeats(df).selectExpr("ad_id", "unix_seconds(observed_at) s").collect()
+    assert sorted(map(tuple, got)) == want
