@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adwright.functions.avro import (bytes_to_int32, decode_framed_ads, int32_bytes,
                                      nest_decoded, with_encoded_ad)
 from adwright.functions.json import compact_json, full_json
+from adwright.schemas import AD_FIELDS
 from adwright.session import ship_package
 
 
@@ -103,6 +104,19 @@ def topic_rejects(records: DataFrame, keyed: bool = False) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def ads_not_archived(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """The distinct ads on the topic that equal no archived one: ``topic, partition, offset, ad_json, ad``.
+
+    Ads are equal if all their fields are, nulls included; the record is the
+    ad's first by timestamp, partition and offset.
+    """
+    decoded = decode_records(records.select("key", "value", "topic", "partition", "offset", "timestamp"))
+    first = F.min_by(F.struct("topic", "partition", "offset", "ad"), F.struct("timestamp", "partition", "offset"))
+    sent = decoded.where(F.col("error").isNull()).groupBy(full_json(F.col("ad")).alias("ad_json")).agg(first.alias("_f"))
+    stored = archive.select(full_json(F.struct(*AD_FIELDS)).alias("ad_json"))
+    return sent.join(stored, "ad_json", "left_anti").select("_f.topic", "_f.partition", "_f.offset", "ad_json", "_f.ad")
+
+
 def audit_keyed_ingest(records: DataFrame) -> DataFrame:
     """What keyed ingest does with each record: ``topic, partition, offset, outcome, _id``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adwright.functions.json import parse_json_value
 from adwright.operators import ads, topic
+from adwright.session import workspace
 from adwright.sources.tables import read_table
 
 
@@ -79,3 +80,30 @@ def topic_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
 def audit_keyed_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     """The outcome of every topic record under keyed ingest."""
     return topic.audit_keyed_ingest(read_table(spark, base, "topic_records"))
+
+
+def backfill_archive(records: DataFrame, archive: str) -> DataFrame:
+    """Append to the ads stored at ``archive`` those on the topic that never got there.
+
+    Returns their records and ads. A second run finds and appends nothing.
+    ``seq`` goes on after the archive's last, with gaps.
+    """
+    spark = records.sparkSession
+    stored = spark.read.parquet(archive)
+    staged = workspace(spark, "missing-ads")
+    topic.ads_not_archived(records, stored).write.parquet(staged)
+    missing = spark.read.parquet(staged)
+    last = stored.agg(F.max("seq")).first()[0] or 0
+    documents = missing.select(topic.record_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("_id"),
+                               (F.monotonically_increasing_id() + last + 1).alias("seq"),
+                               F.current_timestamp().alias("ingested_at"), "ad.*")
+    types = {field.name: field.dataType for field in stored.schema}
+    documents.select(*[F.col(c).cast(types[c]) for c in stored.columns]).write.mode("append").parquet(archive)
+    return missing.select("topic", "partition", "offset", "ad_json")
+
+
+def backfill_archive_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ads of the topic appended to a working copy of the archive, which lacked them."""
+    archive = workspace(spark, "archive")
+    read_table(spark, base, "ad_documents").write.parquet(archive)
+    return backfill_archive(read_table(spark, base, "topic_records"), archive)

@@ -1,3 +1,4 @@
+import json
 import os
 from collections import Counter
 
@@ -5,6 +6,8 @@ import pytest
 
 from adwright.operators import topic
 from adwright.plans import archive, ingest
+from adwright.schemas import AD_FIELDS
+from adwright.session import workspace
 from tests.compare import duck_rows, first_difference, same_rows, spark_rows
 
 
@@ -30,3 +33,28 @@ def test_every_record_has_one_outcome(spark, data_dir, folder):
     assert {(r["_id"], r["partition"], r["offset"]) for r in rows if r["outcome"] == "stored"} == stored
     assert {r["_id"] for r in rows if r["outcome"] == "repeated"} <= {r[0] for r in stored}
     assert Counter(r["outcome"] for r in rows)["bad_value"] == topic.topic_rejects(records).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backfill_appends_missing_ads_once(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    records = spark.read.parquet(f"{base}/topic_records.parquet")
+    documents = spark.read.parquet(f"{base}/ad_documents.parquet")
+    archive = workspace(spark, "backfill-test")
+    documents.write.parquet(archive)
+
+    def plain(ad):
+        return json.dumps(ad, sort_keys=True)
+    stored = {plain({k: v for k, v in row.items() if k in AD_FIELDS}) for row in spark_rows(documents)}
+    times = {(r["topic"], r["partition"], r["offset"]): r["timestamp"] for r in spark_rows(records)}
+    firsts = {}
+    for r in spark_rows(topic.to_documents(records).select("topic", "partition", "offset", "ad")):
+        place = (times[r["topic"], r["partition"], r["offset"]], r["partition"], r["offset"])
+        firsts[plain(r["ad"])] = min(place, firsts.get(plain(r["ad"]), place))
+    want = {ad: place[1:] for ad, place in firsts.items() if ad not in stored}
+    added = spark_rows(ingest.backfill_archive(records, archive))
+    assert {plain(json.loads(r["ad_json"])): (r["partition"], r["offset"]) for r in added} == want
+    assert len(added) == len(want) and len(want) < len(firsts)
+    after = spark.read.parquet(archive)
+    assert after.count() == after.select("_id").distinct().count() == documents.count() + len(want)
+    assert ingest.backfill_archive(records, archive).count() == 0
