@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adwright.llm.blocks import deal_into_blocks
+from adwright.llm.blocks import block_of, deal_into_blocks
 from adwright.llm.words import mix
 from adwright.session import ship_package
 
@@ -71,33 +71,71 @@ class PerfectHash:
         return out
 
 
+def _distinct_pairs(hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts pairs of line and group, and which of the sorted pairs differ from the one before."""
+    order = np.lexsort((groups, hashes))
+    hashes, groups = hashes[order], groups[order]
+    return order, np.append(True, (hashes[1:] != hashes[:-1]) | (groups[1:] != groups[:-1]))[:len(order)]
+
+
+def _deal_lines(block: int, shards: int, hashes: np.ndarray, found_in: np.ndarray) -> pa.Table:
+    """One row per shard with its lines of a block, and what the block knows of each."""
+    shard = (mix(hashes) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    edges = np.searchsorted(shard[order], np.arange(shards + 1))
+    full = np.flatnonzero(np.diff(edges))
+    bounds = pa.array(np.append(edges[full], len(order)), pa.int32())
+    return pa.table({"shard": full, "block": np.full(len(full), block),
+                     "hashes": pa.ListArray.from_arrays(bounds, pa.array(hashes[order].view(np.int64))),
+                     "found_in": pa.ListArray.from_arrays(bounds, pa.array(found_in[order].astype(np.int64)))})
+
+
 def _send_lines(shards: int):
-    def run(table: pa.Table) -> pa.Table:
+    def run(block: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         """Per shard, the distinct line hashes of a block and how many of its documents hold each."""
         found = [set(line_keys(text)[1]) - {0} for text in table["text"].to_pylist()]
         hashes, counts = np.unique(np.array([h for keys in found for h in keys], dtype=np.uint64), return_counts=True)
-        shard = (mix(hashes) % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        edges = np.searchsorted(shard[order], np.arange(shards + 1))
-        full = np.flatnonzero(np.diff(edges))
-        bounds = pa.array(np.append(edges[full], len(order)), pa.int32())
-        return pa.table({"shard": full, "block": np.full(len(full), table["block"][0].as_py()),
-                         "hashes": pa.ListArray.from_arrays(bounds, pa.array(hashes[order].view(np.int64))),
-                         "counts": pa.ListArray.from_arrays(bounds, pa.array(counts[order].astype(np.int32)))})
+        return _deal_lines(block[0].as_py(), shards, hashes, counts)
     return run
 
 
-def _probe(min_documents: int):
+def _send_grouped_lines(shards: int, min_documents: int):
+    def run(block: tuple[pa.Scalar], table: pa.Table, groups: pa.Table) -> pa.Table:
+        """Per shard, the line hashes of a block with the groups that hold each, no more than decide the matter."""
+        known = dict(zip(groups["doc_id"].to_pylist(), groups["group_id"].to_pylist()))
+        hashes, owners = [], []
+        for i, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist()):
+            keys = set(line_keys(text)[1]) - {0}
+            group = known.get(i)
+            if group is None:
+                group = xxhash.xxh3_64_intdigest((text or "").encode("utf-8", "surrogatepass")) - (1 << 63)
+            hashes.extend(keys)
+            owners.extend([group] * len(keys))
+        hashes, owners = np.array(hashes, dtype=np.uint64), np.array(owners, dtype=np.int64)
+        order, fresh = _distinct_pairs(hashes, owners)
+        hashes, owners = hashes[order[fresh]], owners[order[fresh]]
+        # A line with enough groups in this block alone is shared, whatever other groups hold it.
+        needed = np.arange(len(hashes)) - np.searchsorted(hashes, hashes) < min_documents
+        return _deal_lines(block[0].as_py(), shards, hashes[needed], owners[needed])
+    return run
+
+
+def _probe(min_documents: int, grouped: bool):
     def run(table: pa.Table) -> pa.Table:
         """Index a shard's lines, then return to each block those of its lines that are shared."""
         lists = table["hashes"].combine_chunks()
         hashes = lists.flatten().to_numpy().view(np.uint64)
+        counts = table["found_in"].combine_chunks().flatten().to_numpy()
+        if grouped:
+            order, fresh = _distinct_pairs(hashes, counts)
+            counts = np.zeros(len(hashes), dtype=np.int64)
+            counts[order] = fresh
         distinct = np.unique(hashes)
         index = PerfectHash(distinct)
         fingerprints = np.zeros(index.size, dtype=np.uint32)
         fingerprints[index.slots(distinct)] = distinct.astype(np.uint32)
         slots = index.slots(hashes)
-        totals = np.bincount(slots, table["counts"].combine_chunks().flatten().to_numpy(), minlength=index.size)
+        totals = np.bincount(slots, counts, minlength=index.size)
         counts = np.minimum(totals, min_documents).astype(np.min_scalar_type(min_documents))
         hit = (counts[slots] >= min_documents) & (fingerprints[slots] == hashes.astype(np.uint32))
         sizes = np.add.reduceat(hit, lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py(), dtype=np.int64)
@@ -107,7 +145,8 @@ def _probe(min_documents: int):
     return run
 
 
-def drop_shared_lines(documents: DataFrame, min_documents: int = 10, spare_copies: bool = False) -> DataFrame:
+def drop_shared_lines(documents: DataFrame, min_documents: int = 10, spare_copies: bool = False,
+                      groups: DataFrame | None = None) -> DataFrame:
     """``documents`` with ``text`` less the lines whose key occurs in at least ``min_documents`` documents.
 
     Adds ``n_lines`` (before dropping) and ``n_dropped``; columns of these
@@ -116,14 +155,24 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 10, spare_copie
     becomes empty too, or stays whole with ``spare_copies``: such texts are
     mostly copies, of which a later step can keep one. Every row counts as a document, also where ``doc_id`` is
     null or repeated.
+
+    With ``groups(doc_id, group_id)``, such as classes of near-duplicates, a line must
+    occur in ``min_documents`` different groups instead, so that copies of one text do
+    not make its lines shared. Documents without a group there form one with equal texts.
     """
     ship_package(documents.sparkSession)
     plain = documents.drop("n_lines", "n_dropped", "block")
     placed, characters = deal_into_blocks(plain)
     shards = characters // SHARD_CHARACTERS + 1
-    sent = placed.groupBy("block").applyInArrow(
-        _send_lines(shards), "shard long, block long, hashes array<long>, counts array<int>")
-    replies = sent.groupBy("shard").applyInArrow(_probe(min_documents), "block long, shared array<long>")
+    sent_columns = "shard long, block long, hashes array<long>, found_in array<long>"
+    if groups is None:
+        sent = placed.groupBy("block").applyInArrow(_send_lines(shards), sent_columns)
+    else:
+        known = groups.where("doc_id is not null").select(
+            F.col("doc_id").cast(documents.schema["doc_id"].dataType), F.col("group_id").cast("long")).distinct()
+        sent = (placed.groupBy("block").cogroup(known.withColumn("block", block_of(characters)).groupBy("block"))
+                .applyInArrow(_send_grouped_lines(shards, min_documents), sent_columns))
+    replies = sent.groupBy("shard").applyInArrow(_probe(min_documents, groups is not None), "block long, shared array<long>")
     schema = plain.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
 
     def rebuild(table: pa.Table, replies: pa.Table) -> pa.Table:

@@ -25,8 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop lines found in ten documents or more, but leave texts made up of such lines to the next stage."""
-    cleaned = lines.drop_shared_lines(docs, min_documents=10, spare_copies=True)
+    """Drop lines found in ten different texts or more.
+
+    Near-duplicates count as one text, so the next stage gets them whole and can
+    still tell them. Texts made up of shared lines only stay whole too.
+    """
+    classes = near_duplicates.group_near_duplicates(docs, threshold=0.8).withColumnRenamed("class_id", "group_id")
+    cleaned = lines.drop_shared_lines(docs, min_documents=10, spare_copies=True, groups=classes)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adwright.llm import (language, lines, mixing, near_duplicates, ngram_model, packing, quality, vector_links,
+import corpus_pipeline
+from adwright.llm import (blocks, language, lines, mixing, near_duplicates, ngram_model, packing, quality, vector_links,
                           vector_search, web_archive)
 from adwright.session import workspace
 
@@ -55,6 +56,28 @@ def test_texts_of_shared_lines_only_can_be_spared(spark):
         (0, "shared\nlines", 0), (1, "shared\nlines", 0), (2, "shared\nlines", 0), (3, "own", 1)]
 
 
+def test_lines_of_copies_are_not_shared(spark):
+    """The pipeline keeps one whole text of many near-copies, and drops a line that different texts share."""
+    body = [prose(i, 12) for i in range(30)]
+    texts = ["\n".join([*body[:i], body[i] + f" edit{i}", *body[i + 1:], "Read more"]) for i in range(15)]
+    texts += ["\n".join([prose(100 + i, 60), "Read more"]) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    cleaned = corpus_pipeline.drop_shared_lines(spark, docs, "").localCheckpoint()
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: t.removesuffix("\nRead more") for i, t in enumerate(texts)}
+    kept = corpus_pipeline.keep_one_of_each(spark, cleaned, "")
+    assert {r.doc_id for r in kept.collect()} == {0, *range(15, 27)}
+
+
+def test_lines_count_groups_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_CHARACTERS", 20)
+    docs = spark.createDataFrame([(i, f"in all\nin group {i % 4}\nown {i}") for i in range(40)], "doc_id int, text string")
+    groups = docs.selectExpr("doc_id", "doc_id % 4 as group_id")
+    for least, dropped in ((4, 1), (5, 0)):
+        found = lines.drop_shared_lines(docs, least, groups=groups).collect()
+        assert [r.n_dropped for r in found] == [dropped] * 40
+
+
 def test_perfect_hash_gives_every_value_its_own_slot():
     values = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 50_000).astype(np.uint64))
     index = lines.PerfectHash(values)
