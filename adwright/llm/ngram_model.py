@@ -9,7 +9,9 @@ the root's arc where no such arc exists.
 
 The automaton grows with the corpus, so no task holds all of it. It is sharded
 by state; each block of documents asks the shards for the states and arcs that
-its texts can reach, and gets their counts back in the order asked.
+its texts can reach, and gets their counts back in the order asked. A frequent
+word has more arcs than a shard should hold, so it is split by follower into
+several states; the first one holds its count, and each its share of the arcs.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adwright.llm import words
-from adwright.llm.blocks import deal_into_blocks
+from adwright.llm.blocks import BLOCK_CHARACTERS, deal_into_blocks
 from adwright.session import ship_package, workspace
 
 DISCOUNT = 0.75
 SHARD_CHARACTERS = 20_000_000
+SAMPLED_BLOCKS = 16
+PARTS_PER_SHARD = 2
 END = np.uint64(0)
 FOLLOWER_BYTES = 5
 FOLLOWER_BITS = np.int64(8 * FOLLOWER_BYTES)
@@ -51,15 +55,29 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Reach:
-    """The states and arcs that a block's texts can reach, in the order in which shards are asked."""
+    """The states and arcs that a block's texts can reach, in the order in which shards are asked.
 
-    def __init__(self, table: pa.Table):
+    ``split`` holds the frequent words in order, and into how many states each is split.
+    """
+
+    def __init__(self, table: pa.Table, split: tuple[np.ndarray, np.ndarray]):
         tokens, self.sizes = _tokens(table)
-        self.states, self.read = np.unique(tokens, return_inverse=True)
+        self.words, self.read = np.unique(tokens, return_inverse=True)
+        parts = np.ones(len(self.words), dtype=np.int64)
+        frequent = np.isin(self.words, split[0])
+        parts[frequent] = split[1][np.searchsorted(split[0], self.words[frequent])]
+        first = np.cumsum(parts) - parts
+        word = np.repeat(np.arange(len(parts)), parts)
+        part = np.arange(len(word)) - first[word]
+        states = self.words[word]
+        states[part > 0] = words.mix(states[part > 0] + part[part > 0].astype(np.uint64) * np.uint64(words.BASE))
+        order = np.argsort(states, kind="stable")
+        self.states, self.word, self.leads = states[order], word[order], part[order] == 0
         # A text starts in the state that the end of another text leaves behind.
         self.state = np.roll(self.read, 1)
-        keys = self.state << FOLLOWER_BITS | (tokens >> np.uint64(64 - FOLLOWER_BITS)).astype(np.int64)
-        self.arcs, self.arc = np.unique(keys, return_inverse=True)
+        followers = (tokens >> np.uint64(64 - FOLLOWER_BITS)).astype(np.int64)
+        owner = np.argsort(order)[first[self.state] + followers % parts[self.state]]
+        self.arcs, self.arc = np.unique(owner << FOLLOWER_BITS | followers, return_inverse=True)
 
     def cuts(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each shard's states and arcs begin."""
@@ -68,11 +86,40 @@ class _Reach:
         return states, np.searchsorted(self.arcs >> FOLLOWER_BITS, states)
 
 
-def _ask(shards: int):
+WHOLE = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+
+def _most_arcs(shards: int):
+    def run(table: pa.Table) -> pa.Table:
+        """The words of a block with too many arcs for one state, and the number of all arcs under null."""
+        reach = _Reach(table, WHOLE)
+        arcs = np.bincount(reach.arcs >> FOLLOWER_BITS, minlength=len(reach.states))
+        many = np.flatnonzero(arcs * shards * PARTS_PER_SHARD > len(reach.arcs))
+        return pa.table({"word": pa.array([None, *reach.states[many].view(np.int64).tolist()], pa.int64()),
+                         "arcs": np.append(len(reach.arcs), arcs[many])})
+    return run
+
+
+def _split_words(placed: DataFrame, characters: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent words and their number of states, by the arcs in some blocks; scores do not depend on it."""
+    if shards == 1:
+        return WHOLE
+    step = characters // BLOCK_CHARACTERS // SAMPLED_BLOCKS + 1
+    found = (placed.where(F.col("block") % step == 0).select("block", "text").groupBy("block")
+             .applyInArrow(_most_arcs(shards), "word long, arcs long").groupBy("word").agg(F.sum("arcs")).collect())
+    arcs = dict(map(tuple, found))
+    total = arcs.pop(None, 0)
+    parts = {word: -(-n * shards * PARTS_PER_SHARD // total) for word, n in arcs.items()}
+    frequent = np.array([word for word, n in parts.items() if n > 1], np.int64).view(np.uint64)
+    frequent.sort()
+    return frequent, np.array([parts[word] for word in frequent.view(np.int64).tolist()], np.int64)
+
+
+def _ask(shards: int, split: tuple[np.ndarray, np.ndarray]):
     def run(table: pa.Table) -> pa.Table:
-        reach = _Reach(table)
+        reach = _Reach(table, split)
         learns = np.repeat(table["learns"].to_numpy(), reach.sizes)
-        counts = np.bincount(reach.read, learns, len(reach.states)).astype("<u4")
+        counts = np.where(reach.leads, np.bincount(reach.read, learns)[reach.word], 0).astype("<u4")
         arc_counts = np.bincount(reach.arc, learns, len(reach.arcs)).astype("<u4")
         degrees = np.bincount(reach.arcs >> FOLLOWER_BITS, minlength=len(reach.states)).astype("<u4")
         followers = reach.arcs.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :FOLLOWER_BYTES].copy()
@@ -108,12 +155,13 @@ def _answer(table: pa.Table) -> pa.Table:
                      "train_tokens": first * int(totals.sum(dtype=np.int64)), "vocabulary": first * int((totals > 0).sum())})
 
 
-def _traverse(train_tokens: int, vocabulary: int):
+def _traverse(train_tokens: int, vocabulary: int, split: tuple[np.ndarray, np.ndarray]):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        reach = _Reach(table)
+        reach = _Reach(table, split)
         answers = answers.sort_by("shard")
         totals, kinds, arc_totals = (_unpack(answers[c], "<u4")[0].astype(float)
                                      for c in ("totals", "kinds", "arc_totals"))
+        totals, kinds = np.bincount(reach.word, totals), np.bincount(reach.word, kinds)
         root = (totals + 1) / (train_tokens + vocabulary + 1)
         with np.errstate(divide="ignore", invalid="ignore"):
             share = np.where(totals > 0, DISCOUNT * kinds / totals, 1.0)
@@ -153,9 +201,11 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     marked = documents.withColumn("learns", F.coalesce(learns, F.lit(False))).drop(*added, "block")
     placed, characters = deal_into_blocks(marked)
+    shards = characters // SHARD_CHARACTERS + 1
+    split = _split_words(placed, characters, shards)
     staged = workspace(spark, "ngram-counts")
     (placed.groupBy("block")
-     .applyInArrow(_ask(characters // SHARD_CHARACTERS + 1),
+     .applyInArrow(_ask(shards, split),
                    "shard long, block long, states binary, counts binary, degrees binary, followers binary, arc_counts binary")
      .groupBy("shard")
      .applyInArrow(_answer, "block long, shard long, totals binary, kinds binary, arc_totals binary, "
@@ -167,4 +217,4 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     schema = kept.withColumns({c: F.lit(0).cast("long" if i < 3 else "double") for i, c in enumerate(added)}).schema
     return (placed.groupBy("block")
             .cogroup(answers.drop("train_tokens", "vocabulary").groupBy("block"))
-            .applyInArrow(_traverse(sizes[0] or 0, sizes[1] or 0), schema))
+            .applyInArrow(_traverse(sizes[0] or 0, sizes[1] or 0, split), schema))

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -108,6 +109,20 @@ def test_ngram_scores_match_brute_force(odd_documents):
     assert np.allclose(sorted(got), sorted(want))
 
 
+def test_arcs_of_a_frequent_word_spread_over_shards(spark, monkeypatch):
+    texts = [" ".join(f"the w{i * 37 % 1000 + j}" for j in range(100)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learns = F.col("doc_id") % 3 > 0
+    want = sorted(map(tuple, ngram_model.score_texts(docs, learns).collect()))
+    asked, ask = [], ngram_model._ask
+    monkeypatch.setattr(ngram_model, "_ask", lambda *a: asked.append(a) or ask(*a))
+    monkeypatch.setattr(ngram_model, "SHARD_CHARACTERS", 4000)
+    assert np.allclose(sorted(map(tuple, ngram_model.score_texts(docs, learns).collect())), want)
+    sent = ask(*asked[0])(pa.table({"block": [0] * 40, "text": texts, "learns": [True] * 40}))
+    arcs = [len(x) for x in sent["followers"].to_pylist()]
+    assert len(arcs) > 5 and max(arcs) < sum(arcs) / 3
+
+
 def test_near_duplicates(odd_documents):
     found = {(r.doc_id, r.class_id, r.kept) for r in near_duplicates.group_near_duplicates(odd_documents).collect()}
     classes = {1: 1, 2: 1, 3: 1}
