@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwright.llm import (language, lines, mixing, near_duplicates, ngram_model, packing, quality,
-                          vector_links, vector_search, web_archive)
+from adwright.llm import (filter_audit, language, lines, mixing, near_duplicates, ngram_model, packing, periodic_runs,
+                          quality, toxicity, vector_links, vector_search, web_archive)
 from adwright.sources.tables import read_table
 from adwright.session import workspace
 
@@ -48,6 +48,15 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality.score_quality(documents, model).drop("text")
 
 
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of them."""
+    documents = (read_table(spark, base, "documents").select("doc_id", "text")
+                 .withColumn("held_out", _remainder("doc_id", 4) == 2))
+    labels = read_table(spark, base, "labels").select("doc_id", "toxic")
+    model = toxicity.train_toxicity_model(documents.where("not held_out").join(labels, "doc_id"))
+    return toxicity.score_toxicity(documents, model).drop("text")
+
+
 def documents_without_shared_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document's line counts and the digest of the text left after dropping shared lines."""
     documents = read_table(spark, base, "documents").select("doc_id", "text")
@@ -87,3 +96,23 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Every page as read back from the web archives it was written to."""
     archives = web_archive.write_archives(read_table(spark, base, "pages"), workspace(spark, "warc"))
     return web_archive.read_archives(archives).drop("payload")
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they can be applied in."""
+    counts = filter_audit.count_masks(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    return filter_audit.audit_filters(counts)
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest one, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -longest["start"], longest["length"], -longest["period"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))

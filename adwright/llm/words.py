@@ -66,13 +66,9 @@ def _hash_window(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray,
-          separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and how many words each row has.
-
-    Words never cross rows. A-Z count as a-z. The buffer is read in windows
-    that end between words, so memory beyond the result stays small.
-    """
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the buffer starts and ends. Words never cross rows."""
     inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -83,7 +79,22 @@ def words(data: np.ndarray, offsets: np.ndarray,
     closes[:-1] &= ~inside[1:]
     lasts = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     closes[lasts] = inside[lasts]
-    ends = np.flatnonzero(closes) + 1
+    return starts, np.flatnonzero(closes) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray,
+          separators: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and how many words each row has.
+
+    Words never cross rows. A-Z count as a-z. The buffer is read in windows
+    that end between words, so memory beyond the result stays small.
+    """
+    starts, ends = word_spans(data, offsets, separators)
+    return hash_spans(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word, given where the words start and end."""
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
@@ -92,7 +103,7 @@ def words(data: np.ndarray, offsets: np.ndarray,
         part = slice(first, last)
         hashes[part] = _hash_window(data[low:ends[last - 1]], starts[part] - low, ends[part] - low)
         first = last
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return hashes
 
 
 def row_ranges(offsets: np.ndarray, limit: int = 1 << 22):
