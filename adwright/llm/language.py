@@ -109,38 +109,44 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = DOCU
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``, the posterior probability of that language.
+    """``documents`` with ``lang_pred``, ``score``, the posterior probability of that language, and ``fit``.
 
-    Texts that are null or hold no letter get ``und`` and score 0, as does
+    ``fit`` is how many bits a n-gram the language explains the text better than n-grams
+    drawn evenly at random. Below 0 the text is in none of the learned languages.
+
+    Texts that are null or hold no letter get ``und``, score 0 and fit 0, as does
     every text when the model knows no language. Ties go to the language that
     comes first in alphabetical order. Columns of these names are replaced.
     """
     spark = documents.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    plain = documents.drop("lang_pred", "score")
+    plain = documents.drop("lang_pred", "score", "fit")
     names = plain.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         for batch in batches:
-            sums = np.tile(fitted.priors, (batch.num_rows, 1))
+            sums, grams_of = np.tile(fitted.priors, (batch.num_rows, 1)), np.zeros(batch.num_rows)
             for rows, grams in _gram_slots(batch["text"].to_pylist(), len(fitted.weights)):
                 if len(rows):
                     first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
                     for column in range(sums.shape[1]):
                         sums[rows[first], column] += np.add.reduceat(
                             fitted.weights[grams, column], first, dtype=np.float64)
+                    grams_of[rows[first]] += np.diff(np.append(first, len(rows)))
             best = sums.argmax(axis=1)
             odds = np.exp(sums - sums.max(axis=1, keepdims=True))
+            fit = (sums.max(axis=1) / np.maximum(grams_of, 1) + np.log(len(fitted.weights))) / np.log(2)
             lang = pa.array([fitted.languages[i] for i in best], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, lang, pa.array(1 / odds.sum(axis=1))], names=[*batch.schema.names, "lang_pred", "score"])
+                [*batch.columns, lang, pa.array(1 / odds.sum(axis=1)), pa.array(fit)],
+                names=[*batch.schema.names, "lang_pred", "score", "fit"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
-        return plain.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    schema = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+        return plain.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "fit": F.lit(0.0)})
+    schema = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "fit": F.lit(0.0)}).schema
     scored = plain.mapInArrow(run, schema)
     return scored.select(*names, F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
-                         F.when(lettered, F.col("score")).otherwise(0.0).alias("score"))
+                         *(F.when(lettered, F.col(c)).otherwise(0.0).alias(c) for c in ("score", "fit")))

@@ -55,7 +55,7 @@ def mix_sources(documents: DataFrame, budget: int | None = None, max_entropy: fl
 
     Adds ``source_weight``, ``epoch`` (from 0), ``block`` (a number that
     sorts the epoch's blocks) and ``slot`` (the turn inside the block); earlier columns of these
-    names are replaced. Reading a source's rows in that order gives its stream.
+    names are replaced, and those whose names start with ``mix_`` are dropped. Reading a source's rows in that order gives its stream.
 
     ``budget`` is the number of tokens of the whole mix. Without one it is the
     smallest at which every document is used at least once, so nothing is
@@ -70,40 +70,40 @@ def mix_sources(documents: DataFrame, budget: int | None = None, max_entropy: fl
     documents of their own. An empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
-    plain = documents.drop("source_weight", "epoch", "block", "slot")
+    plain = documents.drop("source_weight", "epoch", "block", "slot", *(c for c in documents.columns if c.startswith("mix_")))
     counted = tokens if tokens is not None else F.regexp_count("text", F.lit(r"\S+"))
     sized = plain.withColumns({"mix_source": F.coalesce(F.col("source").cast("string"), F.lit("")),
                                "mix_tokens": F.greatest(F.coalesce(counted, F.lit(0)), F.lit(1)).cast("long"),
                                "mix_hash": F.xxhash64(F.lit(seed), F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
                                                       .otherwise(F.xxhash64("doc_id")))})
-    totals = sized.groupBy("mix_source").agg(F.sum("mix_tokens").alias("total"), F.count("*").alias("rows")).checkpoint()
-    everything = totals.agg(F.sum("total")).first()[0] or 1
-    shares = totals.withColumn("share", F.col("total") / everything)
+    totals = sized.groupBy("mix_source").agg(F.sum("mix_tokens").alias("mix_total"), F.count("*").alias("rows")).checkpoint()
+    everything = totals.agg(F.sum("mix_total")).first()[0] or 1
+    shares = totals.withColumn("share", F.col("mix_total") / everything)
     exponent = _find_exponent(shares, None if budget is None else budget / everything, max_entropy, max_repeats)
     powers = shares.agg(F.sum(F.pow("share", F.lit(exponent))), F.min(F.pow("share", F.lit(exponent - 1)))).first()
     size = budget if budget is not None else everything * (powers[0] or 1) / (powers[1] or 1)
     weights = shares.select(
-        "mix_source", "total", F.ceil(F.sqrt("rows")).alias("blocks"),
+        "mix_source", "mix_total", F.ceil(F.sqrt("rows")).alias("mix_blocks"),
         (F.pow("share", F.lit(exponent)) / (powers[0] or 1)).alias("source_weight"),
-        F.round(F.pow("share", F.lit(exponent)) / (powers[0] or 1) * size).cast("long").alias("source_budget"))
+        F.round(F.pow("share", F.lit(exponent)) / (powers[0] or 1) * size).cast("long").alias("mix_budget"))
     # A source may hold a large share of all rows, so its weight is joined in SALTS copies.
     salted = weights.withColumn("mix_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dealt = (sized.withColumn("mix_salt", F.pmod(F.hash("mix_hash"), F.lit(SALTS)))
              .join(salted, ["mix_source", "mix_salt"])
-             .withColumn("mix_block", F.pmod("mix_hash", F.col("blocks"))))
+             .withColumn("mix_block", F.pmod("mix_hash", F.col("mix_blocks"))))
     # Of the last epoch only a part is used: its blocks are added up in that epoch's order.
-    last = F.floor(F.col("source_budget") / F.col("total"))
+    last = F.floor(F.col("mix_budget") / F.col("mix_total"))
     turn = Window.partitionBy("mix_source").orderBy(F.xxhash64(F.lit(seed), last, "mix_block"), "mix_block")
-    blocks = (dealt.groupBy("mix_source", "mix_block", "source_budget", "total").agg(F.sum("mix_tokens").alias("t"))
-              .withColumn("block_start", F.sum("t").over(turn.rowsBetween(Window.unboundedPreceding, 0)) - F.col("t"))
-              .select("mix_source", "mix_block", "block_start"))
+    blocks = (dealt.groupBy("mix_source", "mix_block", "mix_budget", "mix_total").agg(F.sum("mix_tokens").alias("mix_part"))
+              .withColumn("mix_start", F.sum("mix_part").over(turn.rowsBetween(Window.unboundedPreceding, 0)) - F.col("mix_part"))
+              .select("mix_source", "mix_block", "mix_start"))
     inside = Window.partitionBy("mix_source", "mix_block").orderBy("mix_hash", "mix_tokens")
     placed = (dealt.join(blocks, ["mix_source", "mix_block"])
               .withColumn("slot", F.row_number().over(inside) - 1)
-              .withColumn("spent", F.col("block_start") - F.col("mix_tokens")
+              .withColumn("mix_spent", F.col("mix_start") - F.col("mix_tokens")
                           + F.sum("mix_tokens").over(inside.rowsBetween(Window.unboundedPreceding, 0))))
-    uses = last + (F.col("spent") < F.col("source_budget") - last * F.col("total")).cast("int")
-    return (placed.withColumn("uses", uses.cast("int")).where("uses > 0")
-            .withColumn("epoch", F.explode(F.expr("sequence(0, uses - 1)")))
+    uses = last + (F.col("mix_spent") < F.col("mix_budget") - last * F.col("mix_total")).cast("int")
+    return (placed.withColumn("mix_uses", uses.cast("int")).where("mix_uses > 0")
+            .withColumn("epoch", F.explode(F.expr("sequence(0, mix_uses - 1)")))
             .withColumn("block", F.xxhash64(F.lit(seed), F.col("epoch").cast("long"), "mix_block"))
             .select(*plain.columns, "source_weight", "epoch", "block", "slot"))

@@ -186,8 +186,9 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray) -> AdditiveMode
 def train_quality_model(labelled: DataFrame, max_rows: int = LABELLED_ROWS) -> AdditiveModel:
     """Fit the model on ``labelled(text, quality)``; rows without a label are ignored.
 
-    About ``max_rows`` rows at most, chosen by a hash of their text, are turned
-    into features on the executors and fitted on the driver.
+    About ``max_rows`` different texts at most, chosen by their hash, are turned into
+    features on the executors and fitted on the driver. Copies of a text with the same
+    label count once, so a much-copied text cannot exceed the bound.
     """
     ship_package(labelled.sparkSession)
     known = labelled.select("text", F.col("quality").cast("double").alias("quality")).where("quality is not null")
@@ -198,7 +199,7 @@ def train_quality_model(labelled: DataFrame, max_rows: int = LABELLED_ROWS) -> A
             yield pa.RecordBatch.from_arrays([pa.array(list(features), pa.list_(pa.float64())), batch["quality"]],
                                              names=["features", "quality"])
 
-    rows = (known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    rows = (known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
             .mapInArrow(run, "features array<double>, quality double").toArrow())
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(features, rows["quality"].to_numpy())

@@ -13,6 +13,7 @@ from adwright.session import checkpoint_root, ship_package
 
 TILE = 4096
 QUERY_TILE = 512
+TILES_PER_PART = 16
 FAN_IN = 16
 TILE_SCHEMA = "part int, size int, ids binary, components binary"
 
@@ -95,8 +96,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
     ``k`` others gets all of them, one without any gets no row. Ids are
     expected to be unique; rows with the query's own id are left out.
 
-    Queries and candidates are packed into tiles; every query tile meets every
-    candidate tile once. Top lists are merged up a tree, ``FAN_IN`` at a time.
+    Queries and candidates are packed into tiles; every query tile is sent once to each
+    part of the candidates and meets all tiles there. Top lists are merged up a tree, ``FAN_IN`` at a time.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -106,9 +107,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
     rows = (vectors.where(F.col("vec_id").isNotNull() & finite)
             .select(F.col("vec_id").cast("long").alias("id"), F.size("embedding").alias("size"),
                     whole.alias("components"), is_query.alias("asks")))
-    parts = rows.count() // TILE + 1
+    parts = rows.count() // (TILE * TILES_PER_PART) + 1
     tiles = rows.drop("asks").mapInArrow(_pack(TILE, parts), TILE_SCHEMA)
-    asked = (rows.where("asks").drop("asks").repartition(parts // 100 + 1, "id")
+    asked = (rows.where("asks").drop("asks").repartition(parts // 6 + 1, "id")
              .mapInArrow(_pack(QUERY_TILE, 1), TILE_SCHEMA)
              .select("size", F.col("ids").alias("query_ids"), F.col("components").alias("query_rows"),
                      F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))

@@ -64,7 +64,7 @@ def test_lines_of_copies_are_not_shared(spark):
     texts += ["\n".join([prose(100 + i, 60), "Read more"]) for i in range(12)]
     docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in enumerate(texts)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
-    cleaned = corpus_pipeline.drop_shared_lines(spark, docs, "").localCheckpoint()
+    cleaned = corpus_pipeline.drop_shared_lines(spark, docs, "").checkpoint()
     assert {r.doc_id: r.text for r in cleaned.collect()} == {i: t.removesuffix("\nRead more") for i, t in enumerate(texts)}
     kept = corpus_pipeline.keep_one_of_each(spark, cleaned, "")
     assert {r.doc_id for r in kept.collect()} == {0, *range(15, 27)}
@@ -165,6 +165,17 @@ def test_packing_round_trip(odd_documents):
     assert len(filled) == -(-sum(filled.values()) // packing.CAPACITY)
 
 
+@pytest.mark.parametrize("filler", [" ", "\n", " \n"])
+def test_very_long_white_space_is_packed_whole(spark, filler):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + filler * (3_000_000 // len(filler)) + "b"
+    pieces = packing.tokenize_documents(spark.createDataFrame([(1, text)], "doc_id int, text string"),
+                                        os.path.join(folder, "byte_bpe_50k.tiktoken")).orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(r.ids for r in pieces), "<u4")
+    reader = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert reader.decode(ids[:-1].tolist()) == text and ids[-1] == 0
+
+
 def test_fullest_subset_matches_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(50):
@@ -187,6 +198,44 @@ def test_mixing_keeps_every_document_and_the_limit(spark):
     assert all(abs(3 * n - 500) < 4 for n in spent.values())
 
 
+def test_mixing_keeps_columns_named_like_its_own_steps(spark):
+    rows = [(i, "a" if i % 3 else "b", "text", i, -i, "kept") for i in range(30)]
+    mixed = mixing.mix_sources(spark.createDataFrame(
+        rows, "doc_id long, source string, text string, total long, blocks long, source_budget string"), max_repeats=2.0)
+    assert {tuple(r)[:6] for r in mixed.collect()} == set(rows)
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, odd_documents):
+    clashing = odd_documents.where("doc_id is not null").withColumns({
+        c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in ("score", "block", "lang_pred", "total", "epoch", "n_lines")})
+    clashing = clashing.withColumn("n_chars", F.length("text"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, clashing, "")
+        assert found.columns == clashing.columns
+        rows = found.collect()
+        assert rows and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in ("score", "block", "lang_pred", "total", "epoch", "n_lines"))
+
+
+def test_pipeline_rejects_texts_in_no_known_language(spark, data_dir):
+    documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    foreign = spark.createDataFrame([(-1, "北京是中华人民共和国的首都", None, "made up", 13), (-2, "?!", None, "made up", 2)], documents.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, documents.union(foreign), "")
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == documents.count()
+
+
+def components(links):
+    """Smallest member of every vertex's component, by walking its links."""
+    found = {}
+    for start in sorted(links):
+        waiting = [start]
+        while waiting:
+            node = waiting.pop()
+            if node not in found:
+                found[node] = start
+                waiting.extend(links[node])
+    return found
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     near = rng.standard_normal(16)
@@ -197,11 +246,12 @@ def test_vector_links_match_brute_force(spark):
     found = {r.vec_id: r for r in vector_links.link_vectors(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
     usable = [(i, np.array(v), k) for i, v, k in rows if i < 201 or i > 206]
+    links = {}
     for i, v, k in usable:
-        links = [j for j, w, m in usable if j != i and m == k and len(w) == len(v)
+        links[i] = [j for j, w, m in usable if j != i and m == k and len(w) == len(v)
                  and v @ w / np.linalg.norm(v) / np.linalg.norm(w) >= 0.93]
-        assert found[i].n_links == len(links)
-        assert found[i].component_id <= min([i, *links])
+    for i, smallest in components(links).items():
+        assert (found[i].n_links, found[i].component_id, found[i].kept) == (len(links[i]), smallest, i == smallest)
     assert all(found[i].n_links == 0 and found[i].kept for i in range(201, 207))
 
 
@@ -214,6 +264,21 @@ def test_top_matches_with_ties_and_odd_vectors(spark):
     assert found.where("query_id in (50, 53)").count() == 0
 
 
+def test_top_matches_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TILE", 32)
+    monkeypatch.setattr(vector_search, "TILES_PER_PART", 2)
+    vectors = np.random.default_rng(4).standard_normal((700, 12)).astype(np.float32)
+    whole = np.floor(vectors.astype(float) * 1024).astype(np.int64)
+    found = defaultdict(list)
+    for r in vector_search.top_matches(spark.createDataFrame(
+            [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id int, embedding array<float>"), F.col("vec_id") % 50 == 0).collect():
+        found[r.query_id].append((r["rank"], r.vec_id, r.score))
+    assert len(found) == 14
+    for query, rows in found.items():
+        best = sorted((-int(whole[query] @ whole[i]), i) for i in range(700) if i != query)[:10]
+        assert sorted(rows) == [(rank, i, -score) for rank, (score, i) in enumerate(best, start=1)]
+
+
 def test_language_of_held_out_texts(spark, odd_documents, data_dir):
     documents = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language.train_language_model(documents.where("doc_id % 4 != 0"))
@@ -236,6 +301,14 @@ def test_quality_of_held_out_texts(spark, odd_documents, data_dir):
     assert quality.score_quality(odd_documents, quality.train_quality_model(labelled.where("false"))).first().score == 0.5
 
 
+def test_copies_of_a_labelled_text_stay_within_the_bound(spark, monkeypatch):
+    texts = [(prose(i, 50), i % 2) for i in range(200)]
+    fitted, fit = [], quality.fit_additive_model
+    monkeypatch.setattr(quality, "fit_additive_model", lambda features, marks: fitted.append(len(marks)) or fit(features, marks))
+    quality.train_quality_model(spark.createDataFrame(texts + texts[:1] * 3000, "text string, quality int"), max_rows=3200)
+    assert fitted == [200]
+
+
 def test_archives_round_trip(spark):
     page = "<p>päge</p>" * 200
     rows = [(1, "http://a/ b", page), (2, None, page), (-3, "http://c", "short"), (4, "http://d", "short"), (5, "u", None),
