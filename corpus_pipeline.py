@@ -8,6 +8,7 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,21 @@ from adwright.session import workspace
 from adwright.sources.tables import read_table
 
 
+READ_COLUMNS = ["doc_id", "text", "lang", "source"]
+
+
+def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs`` alone, none of which the step's own columns can replace."""
+    aside = {name: f"document_{i}" for i, name in enumerate(docs.columns) if name not in READ_COLUMNS}
+    return step(docs.withColumnsRenamed(aside)).select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without any letter, which no language can be told of; fill in missing languages."""
+    """Drop documents that no learned language explains better than chance, and fill in missing languages."""
     model = language.train_language_model(docs)
-    found = language.predict_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return with_own_columns(docs, lambda known: (
+        language.predict_languages(known, model).where(F.col("lang_pred") != language.UNKNOWN).where("fit > 0")
+        .withColumn("lang", F.coalesce("lang", "lang_pred"))))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -31,7 +42,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
     still tell them. Texts made up of shared lines only stay whole too.
     """
     classes = near_duplicates.group_near_duplicates(docs, threshold=0.8).withColumnRenamed("class_id", "group_id")
-    cleaned = lines.drop_shared_lines(docs, min_documents=10, spare_copies=True, groups=classes)
+    cleaned = with_own_columns(docs, lambda known: lines.drop_shared_lines(
+        known, min_documents=10, spare_copies=True, groups=classes))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -43,7 +55,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def balance_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Even out the sources as far as no source repeats more than twice; every document stays."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select(docs.columns)
+    return with_own_columns(docs, lambda known: mixing.mix_sources(known, max_repeats=2.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
