@@ -12,12 +12,14 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from adwright.llm import words
 from adwright.session import ship_package, workspace
@@ -39,6 +41,20 @@ def load_tokenizer(ranks: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(table)})
 
 
+@lru_cache(maxsize=1)
+def load_slow_tokenizer(ranks: str) -> Tokenizer:
+    """The same vocabulary from the ``.json`` file beside the rank file."""
+    return Tokenizer.from_file(str(Path(ranks).with_suffix(".json")))
+
+
+def encode(text: str, ranks: str) -> np.ndarray:
+    """Token ids of a text. Where white space is too long for the fast encoder's pattern the slower one takes over."""
+    try:
+        return load_tokenizer(ranks).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_slow_tokenizer(ranks).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def tokenize_documents(documents: DataFrame, ranks: str, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for every document, cut only where it exceeds ``capacity``.
 
@@ -49,13 +65,12 @@ def tokenize_documents(documents: DataFrame, ranks: str, capacity: int = CAPACIT
     ship_package(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(ranks)
         for batch in batches:
             _, offsets = words.text_buffer(batch["text"])
             for low, high in words.row_ranges(offsets, 1 << 21):
                 rows, numbers, starts, lengths, pieces = [], [], [], [], []
                 for row, text in enumerate(batch["text"].slice(low, high - low).to_pylist(), start=low):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), SEPARATOR).astype("<u4")
+                    ids = np.append(encode(text or "", ranks), SEPARATOR).astype("<u4")
                     edge = len(ids) % capacity or capacity
                     cuts = [0, *range(edge, len(ids) + 1, capacity)]
                     for number, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -137,13 +152,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces(doc_id, piece, length, ...)`` with ``sequence_id`` and ``offset``, their place in a sequence.
 
     Sequences are filled from offset 0 without gaps. All columns are kept but
-    earlier ones of these two names. The pieces are staged under the session's
-    checkpoint folder, so their tokenisation runs once.
+    earlier ones of these two names and of ``piece_row``. The pieces are staged under
+    the session's checkpoint folder, so their tokenisation runs once. Places are worked
+    out on ids and lengths alone and joined to the pieces at the end.
     """
     spark = pieces.sparkSession
     ship_package(spark)
     staged = workspace(spark, "pieces")
-    pieces.drop("sequence_id", "offset").write.parquet(staged)
+    (pieces.drop("sequence_id", "offset").withColumn("piece_row", F.monotonically_increasing_id())
+     .write.parquet(staged))
     pieces = spark.read.parquet(staged)
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for row in pieces.groupBy("length").count().collect():
@@ -151,15 +168,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = spark.sparkContext.broadcast(plan_sequences(counts, capacity))
     # Ranks within a length are counted in groups, so no length is gathered in one task.
     groups = max(RANK_GROUPS, int(counts.max()) // PIECES_PER_GROUP)
-    dealt = pieces.withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = (pieces.select("piece_row", "doc_id", "piece", "length")
+             .withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))))
     before = Window.partitionBy("length").orderBy("rank_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy("length", "rank_group").count()
               .select("length", "rank_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("rank_start")))
-    inside = Window.partitionBy("length", "rank_group").orderBy("doc_id", "piece")
+    inside = Window.partitionBy("length", "rank_group").orderBy("doc_id", "piece", "piece_row")
     ranked = (dealt.join(starts, ["length", "rank_group"])
               .withColumn("rank", F.col("rank_start") + F.row_number().over(inside) - 1)
-              .select(*pieces.columns, "rank"))
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+              .select("piece_row", "length", "rank"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +185,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             run = np.searchsorted(plan.value.keys, key, side="right") - 1
             turn, slot = np.divmod(key - plan.value.keys[run], plan.value.per_sequence[run])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(plan.value.first_sequence[run] + turn),
-                 pa.array(plan.value.offsets[run] + slot * length)], names=schema.names)
+                [batch["piece_row"], pa.array(plan.value.first_sequence[run] + turn),
+                 pa.array(plan.value.offsets[run] + slot * length)], names=["piece_row", "sequence_id", "offset"])
 
-    return ranked.mapInArrow(place, schema)
+    placed = ranked.mapInArrow(place, "piece_row long, sequence_id long, offset long")
+    return pieces.join(placed, "piece_row").drop("piece_row")
