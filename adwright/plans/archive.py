@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adwright.operators import aggregates, filters, market, ordering, projection
+from adwright.operators import aggregates, filters, listings, market, ordering, prices, projection
 from adwright.sources.tables import read_table
 
 ARCHIVE = "ad_documents"
@@ -300,6 +300,12 @@ FROM ad_documents WHERE {FEED_PREDICATE_SQL}"""
 
 # ---------------------------------------------------------------- market
 
+def price_changes_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of an asking price, of stored ads and of scraped listings."""
+    cards = listings.extract_listings(read_table(spark, base, "listing_pages"))
+    return prices.price_changes(read_table(spark, base, "ad_documents"), cards)
+
+
 def market_report_job(spark: SparkSession, base: str) -> DataFrame:
     """The archived market per make, model and year."""
     return market.market_report(archive(spark, base))

@@ -15,6 +15,7 @@ from adwright.plans.archive import FEED_FILTER
 from adwright.session import workspace
 from adwright.sources.tables import read_table, table_path
 from adwright.streaming import feed, ingest, scrape
+from adwright.streaming.common import make_folder
 
 
 def read_topic_job(spark: SparkSession, base: str) -> DataFrame:
@@ -97,3 +98,27 @@ def producer_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     ingest.producer_stream(spark, table_path(base, "search_polls"), details, root)
     ingest.finish_producer(spark, details, root)
     return ingest.published_records(spark, root)
+
+
+def run_ingest(spark: SparkSession, polls: str, details: DataFrame, root: str, rules: dict, last: bool = True) -> DataFrame:
+    """Take everything landed at ``polls`` from search response to feed row, one stream after the other.
+
+    The producer publishes framed records, the consumer follows that topic and stores
+    them, the feed follows the live table. Every stage keeps its place under ``root``:
+    run again after a stop, or as more polls land, it goes on from there. ``last``
+    says that no more will land, so passes that wait for late sightings are published too.
+    """
+    producer, store = f"{root}/producer", f"{root}/store"
+    ingest.producer_stream(spark, polls, details, producer)
+    if last:
+        ingest.finish_producer(spark, details, producer)
+    records = ingest.landed_topic(spark, make_folder(spark, f"{producer}/topic"))
+    ingest.consume_topic(records, store, f"{root}/consumer")
+    feed.stored_feed(spark, make_folder(spark, f"{store}/live"), rules, f"{root}/feed", f"{root}/feed-checkpoint")
+    return spark.read.parquet(f"{root}/feed").drop("seq")
+
+
+def ingest_to_feed_job(spark: SparkSession, base: str) -> DataFrame:
+    """A user's feed of the ads that the landed search responses lead to."""
+    return run_ingest(spark, table_path(base, "search_polls"), read_table(spark, base, "detail_responses"),
+                      workspace(spark, "ingest-to-feed"), FEED_FILTER)

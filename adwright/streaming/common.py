@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from adwright.session import path_exists
+
 MAX_FILE_AGE = "36500d"
 
 
@@ -81,6 +83,31 @@ def write_batch(df: DataFrame, table: str, batch_id: int | str, fmt: str = "parq
     df.write.mode("overwrite").format(fmt).save(f"{table}/batch={batch_id}")
 
 
+def publish_batch(df: DataFrame, table: str, batch_id: int | str) -> None:
+    """Add one micro-batch's rows, once, to a table that another stream follows.
+
+    The rows are written aside and moved to ``table/batch=<id>`` in one step, so a
+    follower never sees half a batch. A batch that is there was published by an
+    earlier attempt and stays as it is: a follower may have read its files already.
+    The file system must rename folders atomically, as HDFS and POSIX ones do.
+    """
+    spark = df.sparkSession
+    aside, place = f"{table}/_unpublished/{batch_id}", f"{table}/batch={batch_id}"
+    if path_exists(spark, place):
+        return
+    df.write.mode("overwrite").parquet(aside)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(p) for p in (aside, place))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, target):
+        raise RuntimeError(f"could not publish {place}")
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """``path``, which exists from now on, so that a stream can follow it before anything lands there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
                  before: float | None = None) -> DataFrame:
     """All complete batches of a batch table (optionally only those with a

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adwright.functions.json import document_bytes
 from adwright.operators.filters import filter_feed
@@ -37,6 +38,14 @@ def live_feed(spark: SparkSession, source: str, rules: dict, target: str,
     run_to_parquet(feed_stream(stream, rules), target, checkpoint)
 
 
+def stored_feed(spark: SparkSession, live: str, rules: dict, target: str, checkpoint: str) -> None:
+    """Run the feed over the consumer's live table; ``seq`` is the offset of an ad's topic record."""
+    ad = T.StructType([field for field in DOCUMENT_SCHEMA if field.name not in ("_id", "seq", "ingested_at")])
+    stored = file_stream(spark, live, T.StructType([T.StructField("offset", T.LongType()), T.StructField("ad_json", T.StringType())]))
+    documents = stored.select(F.col("offset").alias("seq"), F.from_json("ad_json", ad).alias("ad")).select("seq", "ad.*")
+    run_to_parquet(feed_stream(documents, rules), target, checkpoint)
+
+
 WINDOW_COLUMNS = ["_id", "seq", "bytes", "rank"]
 
 

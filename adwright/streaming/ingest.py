@@ -29,7 +29,7 @@ from adwright.functions.json import full_json
 from adwright.operators import searches, suppression, topic
 from adwright.session import path_exists
 from adwright.streaming.common import (batch_number, file_stream, latest_version, read_batches,
-                                       run_batches, run_to_parquet, write_batch)
+                                       publish_batch, run_batches, run_to_parquet, write_batch)
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
@@ -162,7 +162,7 @@ def consume_topic(records: DataFrame, store: str, checkpoint: str, keyed: bool =
         rows = docs.select("_id", "topic", "partition", "offset", "timestamp", full_json(F.col("ad")).alias("ad_json"))
         write_batch(rows, f"{store}/archive", batch_id)
         written = spark.read.parquet(f"{store}/archive/batch={batch_id}")
-        write_batch(written, f"{store}/live", batch_id)
+        publish_batch(written, f"{store}/live", batch_id)
         write_batch(topic.topic_rejects(batch, keyed), f"{store}/quarantine", batch_id)
 
     run_batches(records, handle, checkpoint)
@@ -214,6 +214,17 @@ def _staged_details(spark: SparkSession, details: DataFrame, root: str) -> DataF
     return spark.read.parquet(found_path)
 
 
+def with_positions(records: DataFrame, batch: int | str) -> DataFrame:
+    """Records with the columns a topic gives them, unique per batch and row.
+
+    Each task appends to the partition of its number; offsets grow from batch to batch.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return records.withColumns({
+        "topic": F.lit("ads"), "partition": F.spark_partition_id(),
+        "offset": row + int(2 * batch_number(str(batch))) * (1 << 33), "timestamp": F.col("passed_at")})
+
+
 def _publish(spark: SparkSession, root: str, details: DataFrame, passes: DataFrame, batch: int | str,
              servers: str | None) -> None:
     """Publish the records of those passes that no earlier batch has published."""
@@ -222,7 +233,7 @@ def _publish(spark: SparkSession, root: str, details: DataFrame, passes: DataFra
     earlier = read_batches(spark, f"{root}/published", SEEN_SCHEMA, before=batch_number(str(batch)))
     write_batch(passes.join(earlier, ["ad_id", "observed_at"], "left_anti"), f"{root}/published", batch)
     records = encode_passes(spark.read.schema(SEEN_SCHEMA).parquet(f"{root}/published/batch={batch}"), details)
-    write_batch(records, f"{root}/topic", batch)
+    publish_batch(with_positions(records, batch), f"{root}/topic", batch)
     if servers:
         write_topic(spark.read.parquet(f"{root}/topic/batch={batch}"), servers)
 
@@ -242,8 +253,8 @@ def producer_stream(spark: SparkSession, polls_source: str, details: DataFrame,
     with reasons, in ``root/quarantine``. With ``trigger_seconds`` the query
     keeps polling and the returned handle's ``stop()`` stops it; otherwise
     it processes what is available and returns None. A restart resumes from
-    ``root/checkpoint``; a retried batch rewrites its Parquet records, while
-    Kafka may get them twice.
+    ``root/checkpoint``; a retried batch publishes its Parquet records once, so
+    ``landed_topic`` can follow ``root/topic``, while Kafka may get them twice.
     """
     found = _staged_details(spark, details, root)
     wait = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
