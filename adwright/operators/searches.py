@@ -20,8 +20,9 @@ from adwright.schemas import SEARCH_PARAMS
 
 IDS_PER_PAGE = 100
 
-# No search has more pages; a larger count is a broken response, not a plan.
-MAX_PAGES = 1_000_000
+# Page numbers are 32-bit integers. Long plans are made out stretch by stretch.
+LAST_PAGE = (1 << 31) - 1
+PAGES_PER_STRETCH = 100_000
 
 LISTING_HOST = "https://www.motorplatz.example"
 
@@ -61,23 +62,36 @@ def explode_search_ids(polls: DataFrame) -> DataFrame:
             .select("poll_id", "polled_at", F.col("position").cast("int"), "ad_id"))
 
 
+def counted_searches(polls: DataFrame) -> DataFrame:
+    """First-page responses, copies once, with their ``count`` and a ``problem`` where no pages follow from it."""
+    count_value = F.try_variant_get(F.col("_body"), "$.result.search_result.count", "variant")
+    count = F.try_variant_get(F.col("_body"), "$.result.search_result.count", "bigint")
+    is_integer = F.coalesce(F.schema_of_variant(count_value) == "BIGINT", F.lit(False))
+    problem = (F.when(~is_integer | count.isNull(), "count is no integer").when(count < 0, "count is negative")
+               .when(count >= (LAST_PAGE + 1) * IDS_PER_PAGE, "more pages than can be numbered"))
+    return (valid_responses(polls.where(F.col("page") == 0))
+            .select("poll_id", "request_url", count.alias("count"), problem.alias("problem")).dropDuplicates(["poll_id"]))
+
+
+def unplanned_searches(polls: DataFrame) -> DataFrame:
+    """Valid first-page responses that no pages are planned for, with the reason: ``poll_id, count, problem``."""
+    return counted_searches(polls).where("problem is not null").select("poll_id", "count", "problem")
+
+
 def plan_search_pages(polls: DataFrame) -> DataFrame:
     """Per first-page response, one request per result page, last page first.
 
     Pages run from ``floor(count / 100)`` down to 0 inclusive. The URL is
     the poll's request URL with its ``page`` value replaced, every other
-    parameter unchanged and in place. A response whose count is negative,
-    fractional or above ``MAX_PAGES`` pages plans nothing.
+    parameter unchanged and in place. Responses without a count that can be
+    planned give no row; ``unplanned_searches`` reports them.
     """
-    count_value = F.try_variant_get(F.col("_body"), "$.result.search_result.count", "variant")
-    is_integer = F.schema_of_variant(count_value) == "BIGINT"
-    count = F.try_variant_get(F.col("_body"), "$.result.search_result.count", "bigint")
-    first_pages = (valid_responses(polls.where(F.col("page") == 0))
-                   .where(is_integer & count.between(0, MAX_PAGES * IDS_PER_PAGE))
-                   .select("poll_id", "request_url", count.alias("count"))
-                   .dropDuplicates(["poll_id"]))
-    last = F.floor(F.col("count") / IDS_PER_PAGE).cast("int")
-    planned = first_pages.withColumn("page", F.explode(F.sequence(last, F.lit(0), F.lit(-1))))
+    first_pages = counted_searches(polls).where("problem is null").select(
+        "poll_id", "request_url", F.expr(f"cast(count div {IDS_PER_PAGE} as int)").alias("last"))
+    stretch = PAGES_PER_STRETCH
+    planned = (first_pages.withColumn("stretch", F.explode(F.expr(f"sequence(last div {stretch}, 0L, -1L)")))
+               .withColumn("page", F.explode(F.expr(
+                   f"sequence(cast(least(last, (stretch + 1) * {stretch} - 1) as int), cast(stretch * {stretch} as int), -1)"))))
     url = F.when(F.col("request_url").rlike(r"[?&]page=[^&#]*"),
                  F.regexp_replace(F.col("request_url"), F.lit(r"([?&])page=[^&#]*"),
                                   F.concat(F.lit("$1page="), F.col("page").cast("string"))))

@@ -66,7 +66,7 @@ def _consume(spark: SparkSession, base: str, keyed: bool) -> DataFrame:
 
 def consumer_fresh_ids_job(spark: SparkSession, base: str) -> DataFrame:
     """Archive documents stored by the consumer, ids from record positions."""
-    return _consume(spark, base, keyed=False)
+    return _consume(spark, base, keyed=False).select("_id", "topic", "partition", "offset", "ad_json")
 
 
 def consumer_keyed_ids_job(spark: SparkSession, base: str) -> DataFrame:

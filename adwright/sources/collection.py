@@ -25,7 +25,8 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 # Instants keep their microseconds and offset in text formats.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# CSV marker for null; an empty quoted field stays empty text.
+# CSV marker for null; an empty quoted field stays empty text. Texts that start with a
+# backslash get a second one, so none of them reads as the marker.
 CSV_NULL = "\\N"
 
 
@@ -112,6 +113,21 @@ def _leaf_paths(dtype: T.StructType, prefix: list[str]) -> list[list[str]]:
     return out
 
 
+def _change_texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
+def mark_backslashes(flat: DataFrame) -> DataFrame:
+    """Texts of a flat table as CSV holds them: a leading backslash doubled."""
+    return _change_texts(flat, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unmark_backslashes(flat: DataFrame) -> DataFrame:
+    """Inverse of ``mark_backslashes``; other programs' texts with one leading backslash stay as they are."""
+    return _change_texts(flat, lambda c: F.when(c.startswith("\\\\"), F.substring(c, 2, 1 << 30)).otherwise(c))
+
+
 def export(df: DataFrame, target: str, fmt: str) -> str:
     """Write ``df`` under a new ``target`` in ``fmt`` and return the target.
 
@@ -121,7 +137,7 @@ def export(df: DataFrame, target: str, fmt: str) -> str:
     if fmt not in FORMATS:
         raise ValueError(f"unknown export format {fmt!r}; use one of {FORMATS}")
     if fmt == "csv":
-        writer = (flatten(df).write.mode("errorifexists")
+        writer = (mark_backslashes(flatten(df)).write.mode("errorifexists")
                   .option("header", True).option("nullValue", CSV_NULL)
                   .option("emptyValue", '""').option("quoteAll", False)
                   .option("escape", '"').option("timestampFormat", TIMESTAMP_FORMAT)
@@ -150,7 +166,7 @@ def read_export(spark: SparkSession, target: str, fmt: str,
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
                 .csv(target))
-        return nest(flat, schema)
+        return nest(unmark_backslashes(flat), schema)
     if fmt == "json":
         return (spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT)
                 .option("mode", "FAILFAST").json(target))

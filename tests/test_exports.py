@@ -41,8 +41,8 @@ def test_export_refuses_existing_target(spark, sf001):
 
 
 def test_csv_keeps_empty_text_apart_from_null(spark):
-    # Made-up rows: empty text, null, a comma, a quote and a line break.
-    rows = [("a", "", None), ("b", None, 'x,"y"\nz'), ("c", "Київ ", "")]
+    # Made-up rows: empty text, null, a comma, a quote, a line break and the null marker as text.
+    rows = [("a", "", None), ("b", None, 'x,"y"\nz'), ("c", "Київ ", ""), ("d", "\\N", "\\\\N"), ("e", "\\", "\\\\\\"), ("\\N", "N", "a\\N")]
     df = spark.createDataFrame(rows, "_id string, p string, q string")
     target = workspace(spark, "csv-edge")
     export(df, target, "csv")
