@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adwright.functions.json import parse_json_value
-from adwright.operators import ads, topic
+from adwright.operators import ads, topic, trace
 from adwright.session import workspace
 from adwright.sources.tables import read_table
 
@@ -107,3 +107,9 @@ def backfill_archive_job(spark: SparkSession, base: str) -> DataFrame:
     archive = workspace(spark, "archive")
     read_table(spark, base, "ad_documents").write.parquet(archive)
     return backfill_archive(read_table(spark, base, "topic_records"), archive)
+
+
+def trace_ads_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every ad's first time in each stage from sighting to archive, and the stage it reached."""
+    return trace.trace_ads(*(read_table(spark, base, name) for name in
+                             ("ad_sightings", "detail_responses", "topic_records", "ad_documents")))

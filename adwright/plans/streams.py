@@ -14,7 +14,7 @@ from adwright.operators import topic
 from adwright.plans.archive import FEED_FILTER
 from adwright.session import workspace
 from adwright.sources.tables import read_table, table_path
-from adwright.streaming import feed, ingest, scrape
+from adwright.streaming import arrivals, feed, ingest, scrape
 from adwright.streaming.common import make_folder
 
 
@@ -122,3 +122,11 @@ def ingest_to_feed_job(spark: SparkSession, base: str) -> DataFrame:
     """A user's feed of the ads that the landed search responses lead to."""
     return run_ingest(spark, table_path(base, "search_polls"), read_table(spark, base, "detail_responses"),
                       workspace(spark, "ingest-to-feed"), FEED_FILTER)
+
+
+def publish_arriving_details_job(spark: SparkSession, base: str) -> DataFrame:
+    """Topic records of passed ads, each published when the detail it waited for arrived."""
+    root = workspace(spark, "arrivals")
+    arrivals.answer_arriving(spark, table_path(base, "ad_sightings"), table_path(base, "detail_responses"), root)
+    arrivals.finish_answers(spark, root)
+    return arrivals.answered_records(spark, root)

@@ -108,7 +108,7 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType,
+def read_batches(spark: SparkSession, table: str, schema: T.StructType | str,
                  before: float | None = None) -> DataFrame:
     """All complete batches of a batch table (optionally only those with a
     smaller id), without the ``batch`` column."""

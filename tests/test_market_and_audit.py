@@ -1,5 +1,6 @@
 import json
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -58,3 +59,27 @@ def test_backfill_appends_missing_ads_once(spark, data_dir, folder):
     after = spark.read.parquet(archive)
     assert after.count() == after.select("_id").distinct().count() == documents.count() + len(want)
     assert ingest.backfill_archive(records, archive).count() == 0
+
+
+def first_times(rows):
+    """Earliest time per ad number; texts that are no 32-bit number are left out."""
+    found = {}
+    for ad_id, at in rows:
+        if ad_id is not None and re.fullmatch("-?[0-9]+", str(ad_id)) and -2**31 <= int(ad_id) < 2**31:
+            found[int(ad_id)] = min(at, found.get(int(ad_id), at))
+    return found
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_traces_match_the_stages(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    tables = {name: spark.read.parquet(f"{base}/{name}.parquet") for name in ("ad_sightings", "detail_responses", "topic_records", "ad_documents")}
+    usable = {r.fetch_id for r in ingest.decode_ads_job(spark, base).collect()}
+    decoded = {(r.partition, r.offset): r.key for r in ingest.decode_topic_records_job(spark, base).collect()}
+    stages = [first_times(tables["ad_sightings"].select("ad_id", "observed_at").collect()),
+              first_times((r.requested_id, r.fetched_at) for r in tables["detail_responses"].collect() if r.fetch_id in usable),
+              first_times((decoded.get((r.partition, r.offset)), r.timestamp) for r in tables["topic_records"].collect()),
+              first_times((r.autoData.autoId, r.ingested_at) for r in tables["ad_documents"].collect())]
+    names = ["sighted", "fetched", "published", "archived"]
+    want = {ad: (*(s.get(ad) for s in stages), [n for n, s in zip(names, stages) if ad in s][-1]) for ad in set().union(*stages)}
+    assert {r.ad_id: tuple(r)[1:] for r in ingest.trace_ads_job(spark, base).collect()} == want
