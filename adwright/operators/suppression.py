@@ -9,14 +9,16 @@ The passes form chains: after a pass at ``t`` comes the first instant later
 than ``t + ttl``. An instant with no other one in the ``ttl`` before it always
 passes, so it starts a chain of its own. Every instant's successor is found
 with windows over one id's hour, and the chains are followed by pointer
-doubling: each round joins on ``(id, instant)`` and reaches twice as far. Short
-chains leave the rounds early; their number depends on how many hours an id
+jumping: each round joins on ``(id, instant)`` and reaches four times as far. Short
+chains leave the rounds early; their number grows with the logarithm of the hours an id
 stays in view without a break, not on its row count, and no task ever holds
 all instants of an id.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,10 +72,19 @@ def successors(instants: DataFrame, hours: DataFrame, ttl_us: int) -> DataFrame:
             .where(F.col("next").isNotNull()))
 
 
+def four_jumps(jumps: DataFrame) -> DataFrame:
+    """The three ``steps`` that follow each instant on its chain, and the fourth as ``next`` (null where it ends before)."""
+    onward = jumps.select("ad_id", F.col("t").alias("one"), F.col("next").alias("two"))
+    pairs = jumps.withColumnRenamed("next", "one").join(onward, ["ad_id", "one"], "left")
+    further = pairs.select("ad_id", F.col("t").alias("two"), F.col("one").alias("three"), F.col("two").alias("next"))
+    return pairs.join(further, ["ad_id", "two"], "left").select(
+        "ad_id", "t", F.array_compact(F.array("one", "two", "three")).alias("steps"), "next")
+
+
 def suppress_repeats(sightings: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Passed sightings of ``sightings`` (``ad_id, observed_at``), with the same two columns.
 
-    Every round is written as a table of its own under the checkpoint folder.
+    Every round is written as tables of its own under the checkpoint folder.
     """
     spark, ttl_us = sightings.sparkSession, ttl_seconds * 1_000_000
     folder = workspace(spark, "suppression")
@@ -85,16 +96,24 @@ def suppress_repeats(sightings: DataFrame, ttl_seconds: int = TTL_SECONDS) -> Da
     instants = written(sighting_instants(sightings, ttl_us), "instants")
     hours = written(id_hours(instants, ttl_us), "hours")
     written(hours.where("starts").select("ad_id", F.col("first").alias("t")), "passes/0")
-    jumps = written(successors(instants, hours, ttl_us), "jumps/0")
-    steps = 0
-    while not jumps.isEmpty():
-        passes = spark.read.schema("ad_id string, t long").parquet(*[f"{folder}/passes/{n}" for n in range(steps + 1)])
-        steps += 1
-        written(passes.join(jumps, ["ad_id", "t"]).select("ad_id", F.col("next").alias("t")), f"passes/{steps}")
-        onward = jumps.select("ad_id", F.col("t").alias("next"), F.col("next").alias("after"))
-        jumps = written(jumps.join(onward, ["ad_id", "next"]).select("ad_id", "t", F.col("after").alias("next")),
-                        f"jumps/{steps}")
-    passes = spark.read.schema("ad_id string, t long").parquet(*[f"{folder}/passes/{n}" for n in range(steps + 1)])
+
+    def passes_of(rounds: int) -> DataFrame:
+        return spark.read.schema("ad_id string, t long").parquet(*[f"{folder}/passes/{n}" for n in range(rounds + 1)])
+
+    def follow(ahead: DataFrame, number: int) -> None:
+        found = passes_of(number - 1).join(ahead, ["ad_id", "t"])
+        written(found.select("ad_id", F.explode("steps").alias("t")), f"passes/{number}")
+
+    jumps, followed = written(successors(instants, hours, ttl_us), "jumps"), []
+    # Chains are followed, in order, while the next round's longer jumps are worked out.
+    with ThreadPoolExecutor(1) as beside:
+        while not jumps.isEmpty():
+            ahead = written(four_jumps(jumps), f"ahead/{len(followed)}")
+            followed.append(beside.submit(follow, ahead, len(followed) + 1))
+            jumps = ahead.where("next is not null").select("ad_id", "t", "next")
+        for step in followed:
+            step.result()
+    passes = passes_of(len(followed))
     return passes.select("ad_id", F.timestamp_micros("t").alias("observed_at"))
 
 
