@@ -7,69 +7,102 @@ most one sighting per id and instant passes.
 
 The passes form chains: after a pass at ``t`` comes the first instant later
 than ``t + ttl``. An instant with no other one in the ``ttl`` before it always
-passes, so it starts a chain of its own. Every instant's successor is found
-with windows over one id's hour, and the chains are followed by pointer
-jumping: each round joins on ``(id, instant)`` and reaches four times as far. Short
-chains leave the rounds early; their number grows with the logarithm of the hours an id
-stays in view without a break, not on its row count, and no task ever holds
-all instants of an id.
+passes, so it starts a chain of its own. An id's time is cut into spans of
+``SPAN`` hours (of length ``ttl``), and each span is followed by itself, in one
+shuffle of the sightings. What precedes a span is not known there, so chains are
+followed from each instant at which an earlier one can enter it. Which of these
+entries do pass is found by pointer jumping from span to span: each round joins on
+``(id, instant)`` and reaches four times as far. Few instants are entries and the
+rounds grow with the logarithm of the spans an id stays in view without a break;
+no task ever holds all instants of an id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adwright.session import workspace
+from adwright.session import ship_package, workspace
 
 TTL_SECONDS = 3600
+SPAN = 48
+FOLLOWED = "ad_id string, t long, entry long"
 
 
-def sighting_instants(sightings: DataFrame, ttl_us: int) -> DataFrame:
-    """Distinct ``(ad_id, t)`` with ``t`` in microseconds, and the ``hour`` (of
-    length ``ttl``) that holds it; identical sightings collapse map-side."""
-    return (sightings.select("ad_id", F.unix_micros("observed_at").alias("t"))
-            .where(F.col("ad_id").isNotNull() & F.col("t").isNotNull()).distinct()
-            .withColumn("hour", F.expr(f"(t - pmod(t, {ttl_us})) div {ttl_us}")))
+def spans_of(sightings: DataFrame, ttl_us: int) -> DataFrame:
+    """``ad_id, span, t`` (microseconds), in order, each id's span within one partition.
 
-
-def id_hours(instants: DataFrame, ttl_us: int) -> DataFrame:
-    """One row per id and hour: its ``first`` instant, whether that ``starts`` a
-    chain, and the same of the id's next two hours in view (``one``, ``two``)."""
-    order = Window.partitionBy("ad_id").orderBy("hour")
-    spans = instants.groupBy("ad_id", "hour").agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    before = F.lag("last").over(order)
-    spans = spans.withColumn("starts", before.isNull() | (F.col("first") - before > ttl_us))
-    span = F.struct("hour", "first", "starts")
-    return spans.select("ad_id", "hour", "first", "starts",
-                        F.lead(span, 1).over(order).alias("one"), F.lead(span, 2).over(order).alias("two"))
-
-
-def successors(instants: DataFrame, hours: DataFrame, ttl_us: int) -> DataFrame:
-    """For each ``(ad_id, t)``, ``next``: the first instant after ``t + ttl``,
-    left out where that instant starts a chain of its own.
-
-    The successor lies in the next hour (found by a running window over that
-    hour's instants merged with the questions) or is the first instant of the
-    first hour in view after that.
+    A span also gets the first two hours of the next one: a pass that follows
+    one of its own lies there, or starts a chain.
     """
-    answers = instants.select("ad_id", "hour", F.col("t").alias("at"), F.lit(0).alias("asks"),
-                              F.col("t").alias("found"), F.lit(None).cast("long").alias("t"))
-    questions = instants.select("ad_id", (F.col("hour") + 1).alias("hour"), (F.col("t") + ttl_us).alias("at"),
-                                F.lit(1).alias("asks"), F.lit(None).cast("long").alias("found"), "t")
-    later = (Window.partitionBy("ad_id", "hour").orderBy(F.desc("at"), F.desc("asks"))
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    near = (answers.unionByName(questions).withColumn("near", F.last("found", ignorenulls=True).over(later))
-            .where("asks = 1").select("ad_id", (F.col("hour") - 1).alias("hour"), "t", "near"))
-    far = F.when(F.col("one.hour") > F.col("hour") + 1, F.col("one")).otherwise(F.col("two"))
-    ahead = hours.select("ad_id", "hour", F.when(F.col("one.starts"), F.col("one.first")).alias("start"),
-                         F.when(~far["starts"], far["first"]).alias("far"))
-    follows = (F.when(F.col("near").isNull(), F.col("far"))
-               .when(~F.col("near").eqNullSafe(F.col("start")), F.col("near")))
-    return (near.join(ahead, ["ad_id", "hour"]).select("ad_id", "t", follows.alias("next"))
-            .where(F.col("next").isNotNull()))
+    length = SPAN * ttl_us
+    instants = (sightings.select("ad_id", F.unix_micros("observed_at").alias("t"))
+                .where(F.col("ad_id").isNotNull() & F.col("t").isNotNull()))
+    span = f"(t - pmod(t, {length})) div {length}"
+    spans = F.expr(f"explode(if(pmod(t, {length}) < {2 * ttl_us}, array({span}, {span} - 1), array({span})))")
+    return (instants.select("ad_id", spans.alias("span"), "t").repartition("ad_id", "span")
+            .sortWithinPartitions("ad_id", "span", "t"))
+
+
+def whole_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where an id's span ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held:
+            ends = np.flatnonzero(_changes(pa.Table.from_batches([held[-1].slice(held[-1].num_rows - 1), batch])))
+        else:
+            ends = np.flatnonzero(_changes(pa.Table.from_batches([batch]))) + 1
+        if len(ends):
+            yield pa.Table.from_batches([*held, batch.slice(0, ends[-1])])
+            held = []
+            batch = batch.slice(ends[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _changes(rows: pa.Table) -> np.ndarray:
+    """Whether each row but the first is of another id or span than the row before."""
+    ids, spans = rows["ad_id"].combine_chunks(), rows["span"].to_numpy()
+    return pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False) | (spans[1:] != spans[:-1])
+
+
+def follow_spans(batches: Iterator[pa.RecordBatch], ttl_us: int) -> Iterator[pa.RecordBatch]:
+    """Passes of each span: for certain (no ``entry``), or if the instant ``entry`` of that span passes."""
+    for rows in whole_spans(batches):
+        t, length = rows["t"].to_numpy(), SPAN * ttl_us
+        first = np.concatenate([[True], _changes(rows)])
+        fresh = np.flatnonzero(first | (np.diff(t, prepend=t[0]) != 0))
+        t, first = t[fresh], first[fresh]
+        since = t - rows["span"].to_numpy()[fresh] * length
+        # One growing number for span and time; spans lie too far apart for an hour to reach the next.
+        at = (np.cumsum(first) - 1) * (length + 4 * ttl_us) + since
+        starts = first | (np.diff(at, prepend=at[0]) > ttl_us)
+        # The instant after each pass; -1 where there is none or it starts a chain of its own.
+        after = np.append(np.where(starts, -1, np.arange(len(t))), -1)[np.searchsorted(at, at + ttl_us, side="right")]
+        inside, known = since < length, since >= ttl_us
+        enters = ~known | (known & ~starts & ~np.roll(known, 1))
+        certain = np.flatnonzero(starts & known & (since < length + ttl_us))
+        found, entries = [certain], [np.full(len(certain), -1)]
+        now = np.concatenate([certain, np.flatnonzero(enters)])
+        entry = np.concatenate([entries[0], np.flatnonzero(enters)])
+        while len(now):
+            on = inside[now] & (after[now] >= 0)
+            now, entry = after[now[on]], entry[on]
+            found.append(now)
+            entries.append(entry)
+        found, entry = np.concatenate(found), np.concatenate(entries)
+        yield pa.RecordBatch.from_arrays(
+            [rows["ad_id"].combine_chunks().take(pa.array(fresh[found])), pa.array(t[found]),
+             pa.array(t[entry], mask=entry < 0)], ["ad_id", "t", "entry"])
 
 
 def four_jumps(jumps: DataFrame) -> DataFrame:
@@ -84,36 +117,42 @@ def four_jumps(jumps: DataFrame) -> DataFrame:
 def suppress_repeats(sightings: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Passed sightings of ``sightings`` (``ad_id, observed_at``), with the same two columns.
 
-    Every round is written as tables of its own under the checkpoint folder.
+    What the spans give, and every round over their entries, is written as tables
+    of its own under the checkpoint folder.
     """
     spark, ttl_us = sightings.sparkSession, ttl_seconds * 1_000_000
     folder = workspace(spark, "suppression")
+    ship_package(spark)
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    instants = written(sighting_instants(sightings, ttl_us), "instants")
-    hours = written(id_hours(instants, ttl_us), "hours")
-    written(hours.where("starts").select("ad_id", F.col("first").alias("t")), "passes/0")
+    followed = written(spans_of(sightings, ttl_us).mapInArrow(lambda rows: follow_spans(rows, ttl_us), FOLLOWED), "followed")
+    certain, depending = followed.where("entry is null"), followed.where("entry is not null")
+    length = SPAN * ttl_us
+    jumps = written(depending.where(f"t - pmod(t, {length}) > entry").select(
+        "ad_id", F.col("entry").alias("t"), F.col("t").alias("next")), "jumps")
+    written(certain.where(f"pmod(t, {length}) < {2 * ttl_us}").select("ad_id", "t"), "entries/0")
 
-    def passes_of(rounds: int) -> DataFrame:
-        return spark.read.schema("ad_id string, t long").parquet(*[f"{folder}/passes/{n}" for n in range(rounds + 1)])
+    def entries_of(rounds: int) -> DataFrame:
+        return spark.read.schema("ad_id string, t long").parquet(*[f"{folder}/entries/{n}" for n in range(rounds + 1)])
 
     def follow(ahead: DataFrame, number: int) -> None:
-        found = passes_of(number - 1).join(ahead, ["ad_id", "t"])
-        written(found.select("ad_id", F.explode("steps").alias("t")), f"passes/{number}")
+        found = entries_of(number - 1).join(ahead, ["ad_id", "t"])
+        written(found.select("ad_id", F.explode("steps").alias("t")), f"entries/{number}")
 
-    jumps, followed = written(successors(instants, hours, ttl_us), "jumps"), []
+    rounds = []
     # Chains are followed, in order, while the next round's longer jumps are worked out.
     with ThreadPoolExecutor(1) as beside:
         while not jumps.isEmpty():
-            ahead = written(four_jumps(jumps), f"ahead/{len(followed)}")
-            followed.append(beside.submit(follow, ahead, len(followed) + 1))
+            ahead = written(four_jumps(jumps), f"ahead/{len(rounds)}")
+            rounds.append(beside.submit(follow, ahead, len(rounds) + 1))
             jumps = ahead.where("next is not null").select("ad_id", "t", "next")
-        for step in followed:
+        for step in rounds:
             step.result()
-    passes = passes_of(len(followed))
+    entered = entries_of(len(rounds)).withColumnRenamed("t", "entry")
+    passes = certain.unionByName(depending.join(entered, ["ad_id", "entry"], "left_semi"))
     return passes.select("ad_id", F.timestamp_micros("t").alias("observed_at"))
 
 

@@ -4,9 +4,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adwright.operators import suppression
 from adwright.plans import sightings
+from adwright.session import checkpoint_root, list_dirs
 from tests.compare import duck_rows, first_difference, same_rows, spark_rows
 
 
@@ -58,3 +60,29 @@ def test_long_and_broken_chains_match_a_plain_walk(spark):
     df = spark.createDataFrame(rows, "ad_id string, s long").selectExpr("ad_id", "timestamp_seconds(s) observed_at")
     got = suppression.suppress_repeats(df).selectExpr("ad_id", "unix_seconds(observed_at) s").collect()
     assert sorted(map(tuple, got)) == want
+
+
+def made_up_sightings(spark, ids=3, days=12, every=60):
+    """Made-up sightings of ids that stay in view, about ``every`` seconds apart."""
+    seconds = F.expr(f"id div {ids} * {every} + pmod(hash(id), {every})")
+    return (spark.range(ids * days * 86400 // every)
+            .select(F.expr(f"cast(id % {ids} as string)").alias("ad_id"), F.timestamp_seconds(seconds).alias("observed_at")))
+
+
+def walked(df):
+    """The passes of a plain walk in time order."""
+    last, passes = {}, []
+    for ad_id, at in sorted((r.ad_id, r.observed_at) for r in df.collect()):
+        if ad_id not in last or at - last[ad_id] > dt.timedelta(hours=1):
+            last[ad_id] = at
+            passes.append((ad_id, at))
+    return passes
+
+
+def test_ids_long_in_view_are_stored_about_once(spark):
+    df = made_up_sightings(spark)
+    before = set(list_dirs(spark, checkpoint_root(spark)))
+    assert sorted(map(tuple, suppression.suppress_repeats(df).collect())) == walked(df)
+    (folder,) = set(list_dirs(spark, checkpoint_root(spark))) - before
+    stored = spark.read.option("recursiveFileLookup", True).schema("ad_id string").parquet(f"{checkpoint_root(spark)}/{folder}")
+    assert stored.count() < 1.5 * df.count()
