@@ -194,11 +194,15 @@ def decode_framed(buf: bytes | None, schema_id: int = AD_SCHEMA_ID) -> tuple[lis
 
 @F.pandas_udf(DECODED_SCHEMA)
 def decode_framed_ads(values: pd.Series) -> pd.DataFrame:
-    """Vectorised wrapper: one decoded row (or an error) per value."""
+    """Vectorised wrapper: one decoded row (or an error) per value.
+
+    An ad that is sent again has the same bytes; equal values of a batch are decoded once.
+    """
     rows = []
     width = len(_LEAF_NAMES)
-    for value in values:
-        leaves, error = decode_framed(None if value is None else bytes(value))
+    places, distinct = pd.factorize(values, use_na_sentinel=False)
+    for value in distinct:
+        leaves, error = decode_framed(value if isinstance(value, bytes) else None)
         rows.append((leaves if error is None else [None] * width) + [error])
     frame_ = pd.DataFrame(rows, columns=_LEAF_NAMES + ["error"])
     for name, (_p, dtype, _r) in zip(_LEAF_NAMES, AD_LEAVES):
@@ -206,7 +210,7 @@ def decode_framed_ads(values: pd.Series) -> pd.DataFrame:
             frame_[name] = frame_[name].astype("Int32")
         elif isinstance(dtype, T.BooleanType):
             frame_[name] = frame_[name].astype("boolean")
-    return frame_
+    return frame_.take(places).reset_index(drop=True)
 
 
 def nest_decoded(decoded: Column) -> Column:

@@ -4,8 +4,10 @@ import json
 import re
 
 import duckdb
+import pandas as pd
 import pytest
 
+from adwright.functions import avro
 from adwright.functions.avro import decode_framed
 from adwright.operators import ads
 from adwright.plans import ingest
@@ -195,3 +197,12 @@ def test_topic_documents(spark, data_dir, folder):
                 firsts[k] = (ts, part, off)
     assert {d["_id"]: (d["partition"], d["offset"]) for d in keyed} == \
         {f"{k:024d}": (v[1], v[2]) for k, v in firsts.items()}
+
+
+def test_equal_values_are_decoded_once(monkeypatch):
+    # Made-up values: none is a framed ad, so each gives an error.
+    seen = []
+    monkeypatch.setattr(avro, "decode_framed", lambda value: (seen.append(value), ([], f"bad {value}"))[1])
+    decoded = avro.decode_framed_ads.func(pd.Series([b"a", None, b"b", b"a", None]))
+    assert seen == [b"a", None, b"b"]
+    assert list(decoded["error"]) == ["bad b'a'", "bad None", "bad b'b'", "bad b'a'", "bad None"]
