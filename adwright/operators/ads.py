@@ -46,20 +46,18 @@ def _payload_schema() -> str:
 PAYLOAD_SCHEMA = _payload_schema()
 
 
-def _int_value(raw: Column) -> Column:
-    json = F.to_json(raw)
+def _int_value(raw: Column, json: Column) -> Column:
     number = F.when(F.schema_of_variant(raw) == "BIGINT", F.try_variant_get(raw, "$", "bigint"))
     from_number = F.when(number.between(INT32_MIN, INT32_MAX), number.cast("int"))
     text = F.when(json.startswith('"'), F.try_variant_get(raw, "$", "string"))
     return F.coalesce(from_number, digits_to_int(text))
 
 
-def _text_value(raw: Column) -> Column:
-    return F.when(F.to_json(raw).startswith('"'), F.try_variant_get(raw, "$", "string"))
+def _text_value(raw: Column, json: Column) -> Column:
+    return F.when(json.startswith('"'), F.try_variant_get(raw, "$", "string"))
 
 
-def _bool_value(raw: Column) -> Column:
-    json = F.to_json(raw)
+def _bool_value(raw: Column, json: Column) -> Column:
     return F.when(json == "true", F.lit(True)).when(json == "false", F.lit(False))
 
 
@@ -68,28 +66,28 @@ _KINDS = {"IntegerType()": (_int_value, "not a 32-bit integer"),
           "BooleanType()": (_bool_value, "not a boolean")}
 
 
-def _checked(paths: list[tuple[str, bool]], read, wrong: str) -> tuple[Column, Column]:
-    """Values and problems of same-typed leaves, as two arrays.
+def _checked(paths: list[tuple[str, bool]], read, wrong: str) -> Column:
+    """``value`` and ``problem`` of same-typed leaves, as one array.
 
-    The leaves are checked by one ``transform`` over an array of their raw
-    variants, so each check's expression exists once however many leaves
-    share the type. A leaf's JSON type shows in the shape of its JSON text
-    (a quote, digits, ``true``, ``null``), which is cheaper to test than
-    describing the variant's type.
+    The leaves are checked over an array of their raw variants, so each check's
+    expression exists once however many leaves share the type. A leaf's JSON
+    type shows in the shape of its JSON text (a quote, digits, ``true``,
+    ``null``), which is cheaper to test than describing the variant's type.
+    Text and value are made in transforms of their own, so once per leaf.
     """
-    raws = F.array(*[F.col("_p." + path) for path, _ in paths])
-    names = F.array(*[F.lit(path) for path, _ in paths])
-    needed = F.array(*[F.lit(required) for _, required in paths])
-    values = F.transform(raws, lambda raw: F.when(
-        raw.isNotNull() & (F.to_json(raw) != "null"), read(raw)))
-    rows = F.arrays_zip(raws.alias("raw"), values.alias("value"), names.alias("name"),
-                        needed.alias("needed"))
+    leaves = F.array(*[F.struct(F.col("_p." + path).alias("raw"), F.lit(path).alias("name"), F.lit(required).alias("required"))
+                       for path, required in paths])
+    texts = F.transform(leaves, lambda leaf: F.struct(
+        leaf["raw"].alias("raw"), F.nullif(F.to_json(leaf["raw"]), F.lit("null")).alias("json"),
+        leaf["name"].alias("name"), leaf["required"].alias("required")))
+    values = F.transform(texts, lambda leaf: F.struct(
+        F.when(leaf["json"].isNotNull(), read(leaf["raw"], leaf["json"])).alias("value"),
+        leaf["json"].isNull().alias("absent"), leaf["name"].alias("name"), leaf["required"].alias("required")))
 
-    def problem(row: Column) -> Column:
-        absent = row["raw"].isNull() | (F.to_json(row["raw"]) == "null")
-        return (F.when(absent & row["needed"], F.concat(row["name"], F.lit(" missing or null")))
-                .when(~absent & row["value"].isNull(), F.concat(row["name"], F.lit(f" {wrong}"))))
-    return values, F.transform(rows, problem)
+    def problem(leaf: Column) -> Column:
+        return (F.when(leaf["absent"] & leaf["required"], F.concat(leaf["name"], F.lit(" missing or null")))
+                .when(~leaf["absent"] & leaf["value"].isNull(), F.concat(leaf["name"], F.lit(f" {wrong}"))))
+    return F.transform(values, lambda leaf: F.struct(leaf["value"].alias("value"), problem(leaf).alias("problem")))
 
 
 def decode_details(details: DataFrame) -> DataFrame:
@@ -111,15 +109,13 @@ def decode_details(details: DataFrame) -> DataFrame:
         groups.setdefault(repr(dtype), []).append((path, required))
     checks = []
     for kind, paths in groups.items():
-        read, wrong = _KINDS[kind]
-        values, problems = _checked(paths, read, wrong)
-        checks += [values.alias(f"v_{kind[:-6]}"), problems.alias(f"e_{kind[:-6]}")]
+        checks.append(_checked(paths, *_KINDS[kind]).alias(kind[:-6]))
     checked = with_evaluated_once(parsed, F.struct(*checks), "_l")
     values = {}
     for kind, paths in groups.items():
         for i, (path, _required) in enumerate(paths):
-            values[path] = F.col(f"_l.v_{kind[:-6]}")[i]
-    found = F.flatten(F.array(*[F.col(f"_l.e_{kind[:-6]}") for kind in groups]))
+            values[path] = F.col(f"_l.{kind[:-6]}")[i]["value"]
+    found = F.flatten(F.array(*[F.col(f"_l.{kind[:-6]}.problem") for kind in groups]))
     first_problem = F.try_element_at(F.filter(found, lambda p: p.isNotNull()), F.lit(1))
     status = F.col("http_status")
     reason = (F.when(status.isNull() | (status != 200),

@@ -57,12 +57,13 @@ def details_to_fetch_job(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_passes(passes: DataFrame, found: DataFrame) -> DataFrame:
     """Framed records of passed sightings whose id is a 32-bit decimal
-    number with an accepted detail: ``key, value, passed_at``."""
+    number with an accepted detail: ``key, value, passed_at``.
+
+    ``found`` holds each id's framed ad as ``value``, encoded once however often the id passes.
+    """
     numeric = passes.withColumn("id_int", digits_to_int(F.col("ad_id"))).where(F.col("id_int").isNotNull())
     joined = numeric.join(found, numeric["ad_id"] == found["requested_id"])
-    keyed = joined.withColumn("key", int32_bytes(F.col("id_int")))
-    return with_encoded_ad(keyed, "value", prefix="ad.").select(
-        "key", "value", F.col("observed_at").alias("passed_at"))
+    return joined.select(int32_bytes(F.col("id_int")).alias("key"), "value", F.col("observed_at").alias("passed_at"))
 
 
 def produce_records(polls: DataFrame, details: DataFrame,
@@ -76,4 +77,4 @@ def produce_records(polls: DataFrame, details: DataFrame,
     """
     ids = searches.explode_search_ids(polls).select("ad_id", F.col("polled_at").alias("observed_at"))
     passes = suppression.suppress_repeats(ids, ttl_seconds)
-    return encode_passes(passes, ads.latest_accepted(details))
+    return encode_passes(passes, with_encoded_ad(ads.latest_accepted(details), "value", prefix="ad."))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adwright.functions.avro import with_encoded_ad
 from adwright.functions.json import full_json
 from adwright.operators import searches, suppression, topic
 from adwright.session import path_exists
@@ -193,8 +194,9 @@ def write_topic(records: DataFrame, servers: str | None = None, topic_name: str
 
 def _staged_details(spark: SparkSession, details: DataFrame, root: str) -> DataFrame:
     """Decode the captured details once per producer: the quarantine of
-    rejects (with reasons) and the latest accepted detail per requested id
-    are both written under ``root`` and read from there afterwards."""
+    rejects (with reasons) and the latest accepted detail per requested id,
+    framed as a topic ``value``, are both written under ``root`` and read from
+    there afterwards."""
     from adwright.operators import ads
     decoded_path, quarantine, found_path = (f"{root}/decoded", f"{root}/quarantine",
                                             f"{root}/details")
@@ -207,10 +209,10 @@ def _staged_details(spark: SparkSession, details: DataFrame, root: str) -> DataF
          .select("fetch_id", "requested_id", "http_status", "reason")
          .write.mode("overwrite").parquet(quarantine))
         order = F.struct("fetched_at", "fetch_id")
-        (decoded.where(F.col("reason").isNull()).groupBy("requested_id")
-         .agg(F.max_by(F.struct("fetch_id", "ad"), order).alias("_d"))
-         .select("requested_id", "_d.fetch_id", "_d.ad")
-         .write.mode("overwrite").parquet(found_path))
+        latest = (decoded.where(F.col("reason").isNull()).groupBy("requested_id")
+                  .agg(F.max_by(F.struct("fetch_id", "ad"), order).alias("_d"))
+                  .select("requested_id", "_d.fetch_id", "_d.ad"))
+        with_encoded_ad(latest, "value", prefix="ad.").write.mode("overwrite").parquet(found_path)
     return spark.read.parquet(found_path)
 
 

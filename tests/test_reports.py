@@ -12,6 +12,8 @@ import pytest
 from adwright.functions.avro import decode_framed
 from adwright.plans import archive, ingest, sightings, streams
 from adwright.schemas import AD_FIELDS
+from adwright.session import workspace
+from adwright.streaming import ingest as producer
 from tests.compare import first_difference, normalize, same_rows, spark_rows
 from tests.test_ingest_codecs import expected_decode, framed_ad
 
@@ -157,6 +159,17 @@ def test_producer_publishes_passed_ads(spark, data_dir, folder):
     assert want and same_rows(got, want), first_difference(got, want)
 
 
+def test_ads_are_framed_once_however_often_they_pass(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    root = workspace(spark, "test-framed")
+    details = spark.read.parquet(f"{base}/detail_responses.parquet")
+    producer.producer_stream(spark, f"{base}/search_polls.parquet", details, root)
+    producer.finish_producer(spark, details, root)
+    framed = spark.read.parquet(f"{root}/details").select("requested_id", "value")
+    assert framed.count() == framed.select("requested_id").distinct().count() > 0
+    assert producer.published_records(spark, root).join(framed, "value", "left_anti").isEmpty()
+
+
 def test_details_to_fetch(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     to_fetch = spark_rows(sightings.details_to_fetch_job(spark, base))
