@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adwright.session import path_exists
@@ -109,11 +110,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType | str,
-                 before: float | None = None) -> DataFrame:
+                 before: float | None = None, after: float | None = None) -> DataFrame:
     """All complete batches of a batch table (optionally only those with a
-    smaller id), without the ``batch`` column."""
-    done = complete_batches(spark, table, before)
-    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
+    smaller or a larger id), without the ``batch`` column.
+
+    Where there are none, the planner sees that and leaves out joins with them.
+    """
+    done = [path for path in complete_batches(spark, table, before) if after is None or batch_number(path) > after]
+    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def latest_version(spark: SparkSession, table: str, before: float | None = None) -> str | None:

@@ -29,7 +29,7 @@ from adwright.functions.avro import with_encoded_ad
 from adwright.functions.json import full_json
 from adwright.operators import searches, suppression, topic
 from adwright.session import path_exists
-from adwright.streaming.common import (batch_number, file_stream, latest_version, read_batches,
+from adwright.streaming.common import (batch_number, complete_batches, file_stream, latest_version, read_batches,
                                        publish_batch, run_batches, run_to_parquet, write_batch)
 
 TOPIC_SCHEMA = T.StructType([
@@ -104,23 +104,32 @@ def take_in_sightings(spark: SparkSession, state: str, sightings: DataFrame, bat
     Only files with sightings since the batch's earliest one (less an hour) are
     read, so batches that arrive on time touch recent files alone.
     """
-    write_batch(sightings.select("ad_id", "observed_at").dropna().distinct(), f"{state}/seen", batch_id)
+    write_batch(sightings.select("ad_id", "observed_at").dropna(), f"{state}/seen", batch_id)
     arrived = spark.read.schema(SEEN_SCHEMA).parquet(f"{state}/seen/batch={batch_id}")
     write_batch(arrived.groupBy("ad_id").agg(F.min("observed_at").alias("since"))
                 .withColumn("decided_in", F.lit(batch_id).cast("long")), f"{state}/decisions", batch_id)
+    if complete_batches(spark, f"{state}/seen", before=batch_id):
+        passes = _decided_again(spark, state, arrived, batch_id)
+    else:
+        passes = suppression.suppress_repeats(arrived)
+    write_batch(passes.select("ad_id", "observed_at", F.lit(batch_id).cast("long").alias("decided_in")),
+                f"{state}/passes", batch_id)
+
+
+def _decided_again(spark: SparkSession, state: str, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Passes of the batch's ids from its first sighting of each on, earlier batches' sightings included."""
     touched = spark.read.schema(DECISION_SCHEMA).parquet(f"{state}/decisions/batch={batch_id}").drop("decided_in")
     earliest = touched.agg(F.unix_micros(F.min("since"))).first()[0] or 0
     hour = F.expr(f"INTERVAL {suppression.TTL_SECONDS} SECONDS")
-    later = (read_batches(spark, f"{state}/seen", SEEN_SCHEMA, before=batch_id + 1)
+    later = (read_batches(spark, f"{state}/seen", SEEN_SCHEMA, before=batch_id)
              .where(F.col("observed_at") >= F.timestamp_micros(F.lit(earliest)))
              .join(touched, "ad_id").where("observed_at >= since"))
     last = (suppressed_passes(spark, state, before=batch_id)
             .where(F.col("observed_at") >= F.timestamp_micros(F.lit(earliest)) - hour)
             .join(touched, "ad_id").where((F.col("observed_at") < F.col("since"))
                                           & (F.col("observed_at") >= F.col("since") - hour)))
-    passes = suppression.suppress_repeats(later.unionByName(last)).join(touched, "ad_id").where("observed_at >= since")
-    write_batch(passes.select("ad_id", "observed_at", F.lit(batch_id).cast("long").alias("decided_in")),
-                f"{state}/passes", batch_id)
+    sightings = arrived.unionByName(later.unionByName(last).select(*SEEN_SCHEMA.names))
+    return suppression.suppress_repeats(sightings).join(touched, "ad_id").where("observed_at >= since")
 
 
 def suppress_stream(spark: SparkSession, source: str, state: str, checkpoint: str,
@@ -133,7 +142,8 @@ def suppress_stream(spark: SparkSession, source: str, state: str, checkpoint: st
 def suppressed_passes(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
     """The passes that stand: those that no later batch has decided again."""
     passes = read_batches(spark, f"{state}/passes", PASS_SCHEMA, before).alias("p")
-    again = read_batches(spark, f"{state}/decisions", DECISION_SCHEMA, before).alias("d")
+    oldest = min(map(batch_number, complete_batches(spark, f"{state}/passes", before)), default=None)
+    again = read_batches(spark, f"{state}/decisions", DECISION_SCHEMA, before, after=oldest).alias("d")
     replaced = ((F.col("p.ad_id") == F.col("d.ad_id")) & (F.col("d.decided_in") > F.col("p.decided_in"))
                 & (F.col("d.since") <= F.col("p.observed_at")))
     return passes.join(again, replaced, "left_anti").select("ad_id", "observed_at")

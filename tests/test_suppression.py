@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from adwright.operators import suppression
 from adwright.plans import sightings
-from adwright.session import checkpoint_root, list_dirs
+from adwright.session import checkpoint_root, list_dirs, workspace
+from adwright.streaming import ingest
 from tests.compare import duck_rows, first_difference, same_rows, spark_rows
 
 
@@ -79,10 +80,43 @@ def walked(df):
     return passes
 
 
+def stored_rows(spark, job):
+    """What ``job`` returns, and how many rows it left under the checkpoint folder."""
+    before = set(list_dirs(spark, checkpoint_root(spark)))
+    result = job()
+    folders = [f"{checkpoint_root(spark)}/{name}" for name in set(list_dirs(spark, checkpoint_root(spark))) - before]
+    tables = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    return result, tables.schema("ad_id string").parquet(*folders).count()
+
+
 def test_ids_long_in_view_are_stored_about_once(spark):
     df = made_up_sightings(spark)
-    before = set(list_dirs(spark, checkpoint_root(spark)))
-    assert sorted(map(tuple, suppression.suppress_repeats(df).collect())) == walked(df)
-    (folder,) = set(list_dirs(spark, checkpoint_root(spark))) - before
-    stored = spark.read.option("recursiveFileLookup", True).schema("ad_id string").parquet(f"{checkpoint_root(spark)}/{folder}")
-    assert stored.count() < 1.5 * df.count()
+    passes, stored = stored_rows(spark, lambda: suppression.suppress_repeats(df).collect())
+    assert sorted(map(tuple, passes)) == walked(df)
+    assert stored < 1.5 * df.count()
+
+
+def test_counters_of_ids_long_in_view(spark):
+    df = made_up_sightings(spark, ids=2)
+    counters, stored = stored_rows(spark, lambda: suppression.repeat_counters(df, suppression.suppress_repeats(df)).first())
+    misses = len(walked(df))
+    assert tuple(counters) == (df.count() - misses, misses)
+    assert stored < 1.5 * df.count()
+
+
+def test_details_to_fetch_of_ids_long_in_view(spark):
+    df = made_up_sightings(spark, ids=2)
+    # A made-up response that cannot be used: all passes are still to be fetched.
+    details = spark.sql("select 1L fetch_id, '0' requested_id, 404 http_status, cast(null as string) body")
+    passes, stored = stored_rows(spark, lambda: sightings.details_to_fetch(suppression.suppress_repeats(df), details).collect())
+    assert sorted(map(tuple, passes)) == walked(df)
+    assert stored < 1.5 * df.count()
+
+
+def test_first_batch_is_decided_without_joins(spark):
+    df = made_up_sightings(spark, ids=2, days=3)
+    state = workspace(spark, "test-first-batch")
+    ingest.take_in_sightings(spark, state, df, 0)
+    passes = ingest.suppressed_passes(spark, state)
+    assert sorted(map(tuple, passes.collect())) == walked(df)
+    assert "Join" not in passes._jdf.queryExecution().optimizedPlan().toString()
