@@ -14,6 +14,7 @@ from adwright.plans import streams
 from adwright.session import workspace
 from adwright.streaming import arrivals
 from tests.test_ingest_to_feed import forget_last_commit
+from tests.test_suppression import made_up_sightings, stored_rows
 
 
 def expected(spark, base):
@@ -68,3 +69,13 @@ def test_streams_that_take_turns(spark, data_dir):
     assert 0 < counts[0] < counts[1] and counts[1] <= counts[2] < counts[3]
     arrivals.finish_answers(spark, root)
     assert published(arrivals.answered_records(spark, root)) == expected(spark, base)
+
+
+def test_ids_long_in_view_are_stored_about_twice(spark):
+    # One made-up response that cannot be used, so every pass waits on.
+    landing, root = workspace(spark, "test-landing"), workspace(spark, "test-arrivals")
+    made_up_sightings(spark).selectExpr("*", "1 region_id", "0 page", "0 position").write.parquet(f"{landing}/sightings")
+    spark.sql("select 1L fetch_id, '0' requested_id, timestamp'2026-10-01' fetched_at, 404 http_status, cast(null as string) body") \
+        .write.parquet(f"{landing}/details")
+    _, stored = stored_rows(spark, lambda: arrivals.answer_arriving(spark, f"{landing}/sightings", f"{landing}/details", root))
+    assert stored < 2.5 * spark.read.parquet(f"{landing}/sightings").count()
